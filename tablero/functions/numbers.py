@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,17 +27,27 @@ def round_to_long(col: Column | str) -> Column:
     return F.round(_col(col), 0).cast("bigint")
 
 
-def ratio_round_to_long(num: Column | str, den: Column | str) -> Column:
-    """round(num / den) half away from zero, exactly.
+def ratio_round(num: Column | str, den: Column | str, scale: int = 0) -> Column:
+    """round(num / den, scale) half away from zero, exactly.
 
-    ``num`` is an exact decimal or integer and ``den`` a positive integer.
-    ``(2|num| + den) div (2 den)`` is integral division, so a mean of many
-    amounts never suffers a second rounding of its quotient.
+    ``(2|num| 10^scale + |den|) div (2|den|)`` is integral division of exact
+    decimals, so a mean or a share never suffers a second rounding of an
+    already rounded quotient.  A zero denominator gives null.
     """
-    n = _col(num).cast("decimal(38,10)")
-    d = _col(den).cast("decimal(38,0)")
-    whole = F.call_function("div", F.abs(n) * 2 + d, d * 2)
-    return F.signum(n).cast("bigint") * whole
+    # 18 integer digits and 10 decimals leave room for the lift below
+    # without Spark trimming decimals to fit 38 digits.
+    n = _col(num).cast("decimal(28,10)")
+    d = _col(den).cast("decimal(28,10)")
+    lifted = F.abs(n) * F.lit(Decimal(2 * 10**scale)) + F.abs(d)
+    whole = F.call_function("div", lifted, F.abs(d) * 2)
+    signed = whole * F.signum(n).cast("bigint") * F.signum(d).cast("bigint")
+    value = signed.cast("decimal(38,0)") / F.lit(10**scale) if scale else signed
+    return F.when(d != 0, value)
+
+
+def ratio_round_to_long(num: Column | str, den: Column | str) -> Column:
+    """round(num / den) half away from zero as a whole number (null when den is 0)."""
+    return ratio_round(num, den, 0).cast("bigint")
 
 
 def group_thousands(col: Column | str, sep: str = ".") -> Column:

@@ -14,6 +14,7 @@ works the same on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -35,20 +36,38 @@ class TableStore:
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(conf)
 
+    @classmethod
+    def for_source(cls, spark: SparkSession, source: str) -> "TableStore":
+        """Store of the tables derived from one source folder.
+
+        Derived tables of different sources never share versions, so a
+        period label committed for one source is never reused for another.
+        """
+        clean = source.rstrip("/")
+        tag = clean.rsplit("/", 1)[-1] or "source"
+        digest = hashlib.sha1(clean.encode()).hexdigest()[:10]
+        return cls(spark, f"{output_root(spark)}/tablero/{tag}-{digest}")
+
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _commits(self, name: str) -> list[tuple[str, str, str]]:
+    def _commits(self, name: str) -> list[tuple[str, str, str, str]]:
+        """(sequence, label, run, kind) of every commit, oldest first."""
         folder = self._Path(f"{self._table_dir(name)}/_commits")
         if not self._fs.exists(folder):
             return []
         found = []
         for status in self._fs.listStatus(folder):
             parts = status.getPath().getName().split(_SEP)
-            if len(parts) == 3:
-                found.append((parts[0], parts[1], parts[2]))
+            if len(parts) == 4:
+                found.append((parts[0], parts[1], parts[2], parts[3]))
         return sorted(found)
 
+    def _commit(self, name: str, label: str, run: str, kind: str) -> None:
+        seq = f"{time.time_ns():020d}"
+        marker = self._Path(f"{self._table_dir(name)}/_commits/{seq}{_SEP}{label}{_SEP}{run}{_SEP}{kind}")
+        self._fs.create(marker, False).close()
+
     def _version_path(self, name: str, label: str, run: str) -> str:
         return f"{self._table_dir(name)}/_v/{label}-{run}"
 
@@ -60,17 +79,32 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        seq = f"{time.time_ns():020d}"
-        marker = self._Path(f"{self._table_dir(name)}/_commits/{seq}{_SEP}{label}{_SEP}{run}")
-        self._fs.create(marker, False).close()
+        self._commit(name, label, run, "full")
         return target
 
+    def append(self, df: DataFrame, name: str, label: str = "load") -> str:
+        """Write ``df`` as a new part of table ``name``; readers see the union of parts."""
+        run = uuid.uuid4().hex[:12]
+        target = self._version_path(name, label, run)
+        df.write.mode("errorifexists").parquet(target)
+        self._commit(name, label, run, "append")
+        return target
+
+    def current_parts(self, name: str) -> list[str]:
+        """Folders that make up the current table: the last full version and later appends."""
+        commits = self._commits(name)
+        first = 0
+        for i, c in enumerate(commits):
+            if c[3] == "full":
+                first = i
+        return [self._version_path(name, c[1], c[2]) for c in commits[first:]]
+
     def current_path(self, name: str) -> str | None:
         """Folder of the newest committed version, or None."""
         commits = self._commits(name)
         if not commits:
             return None
-        _, label, run = commits[-1]
+        _, label, run, _ = commits[-1]
         return self._version_path(name, label, run)
 
     def committed_path(self, name: str, label: str) -> str | None:
@@ -78,19 +112,19 @@ class TableStore:
         matching = [c for c in self._commits(name) if c[1] == label]
         if not matching:
             return None
-        _, lbl, run = matching[-1]
+        _, lbl, run, _ = matching[-1]
         return self._version_path(name, lbl, run)
 
     def versions(self, name: str) -> list[str]:
         """Committed version folders, oldest first."""
-        return [self._version_path(name, label, run) for _, label, run in self._commits(name)]
+        return [self._version_path(name, c[1], c[2]) for c in self._commits(name)]
 
     def read(self, name: str, path: str | None = None) -> DataFrame:
-        """Read the current version (or the version at ``path``)."""
-        target = path or self.current_path(name)
-        if target is None:
+        """Read the current table (or the single version at ``path``)."""
+        parts = [path] if path else self.current_parts(name)
+        if not parts:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(target)
+        return self.spark.read.parquet(*parts)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
