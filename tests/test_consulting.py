@@ -1,19 +1,24 @@
 import pytest
 
 from tablero.plans import available_sql, reference_sql
+from tablero.plans.consulting import loads
 from tablero.plans.consulting import reports as consulting
 from tests.oracle import assert_same_rows
 
 SQL_BACKED = available_sql("consulting")
 
 
+def _job(name):
+    return getattr(consulting, name, None) or getattr(loads, name)
+
+
 @pytest.mark.parametrize("name", SQL_BACKED)
 def test_matches_reference_sql(spark, sf001, duck001, name):
-    df = getattr(consulting, name)(spark, sf001)
+    df = _job(name)(spark, sf001)
     assert_same_rows(df, duck001, reference_sql("consulting", name))
 
 
 @pytest.mark.parametrize("name", SQL_BACKED)
 def test_odd_tables(spark, odd, duck_odd, name):
-    df = getattr(consulting, name)(spark, odd)
+    df = _job(name)(spark, odd)
     assert_same_rows(df, duck_odd, reference_sql("consulting", name))
