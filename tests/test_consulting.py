@@ -1,7 +1,7 @@
 import pytest
 
 from tablero.plans import available_sql, reference_sql
-from tablero.plans.consulting import loads
+from tablero.plans.consulting import incremental, loads
 from tablero.plans.consulting import reports as consulting
 from tests.oracle import assert_same_rows
 
@@ -9,7 +9,10 @@ SQL_BACKED = available_sql("consulting")
 
 
 def _job(name):
-    return getattr(consulting, name, None) or getattr(loads, name)
+    for module in (consulting, loads, incremental):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise AttributeError(name)
 
 
 @pytest.mark.parametrize("name", SQL_BACKED)
