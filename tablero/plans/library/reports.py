@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -162,17 +163,21 @@ def bucketed_tables(spark: SparkSession, source: str, buckets: int | None = None
 
     Both tables use the same bucket count, so a join on the book reads
     matching buckets side by side without shuffling either table.  The
-    tables are named after the source folder and built once.
+    tables are named after the source folder and built once per catalog;
+    each build writes to a fresh folder of the source's table store, so a
+    new session never collides with files of an earlier one.
     """
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
     loans_t, copies_t = f"prestamo_por_libro_{tag}_{n}", f"ejemplar_por_libro_{tag}_{n}"
+    root = TableStore.for_source(spark, source).root
     for name, df in (
         (loans_t, distinct_loans(read_table(spark, source, "prestamo"))),
         (copies_t, read_table(spark, source, "ejemplar")),
     ):
         if not spark.catalog.tableExists(name):
-            df.write.bucketBy(n, "libroid").sortBy("libroid").mode("ignore").saveAsTable(name)
+            location = f"{root}/bucketed/{name}-{uuid.uuid4().hex[:12]}"
+            df.write.bucketBy(n, "libroid").sortBy("libroid").option("path", location).saveAsTable(name)
     return loans_t, copies_t
 
 
@@ -187,6 +192,13 @@ def loan_copy_join_from(loans: DataFrame, copies: DataFrame) -> DataFrame:
 
 
 def loan_copy_join(spark, source, buckets: int | None = None) -> DataFrame:
-    """Join loans to copies over the two tables stored co-bucketed by book."""
+    """Join loans to copies over the two tables stored co-bucketed by book.
+
+    The join keys are (book, copy) while the buckets are by book alone;
+    ``spark.sql.requireAllClusterKeysForCoPartition=false`` lets Spark use
+    the book buckets of both sides as they are, so neither table is
+    shuffled.
+    """
+    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
     loans_t, copies_t = bucketed_tables(spark, source, buckets)
     return loan_copy_join_from(spark.table(loans_t), spark.table(copies_t))
