@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(area: str, name: str) -> str:
+def result_sql(area: str, name: str) -> str:
     """Text of the SQL that states what report ``name`` of ``area`` returns."""
     return resources.files(f"tablero.plans.{area}").joinpath(f"{name}.sql").read_text()
 

@@ -1,6 +1,6 @@
 import pytest
 
-from tablero.plans import available_sql, reference_sql
+from tablero.plans import available_sql, result_sql
 from tablero.plans.consulting import incremental, loads
 from tablero.plans.consulting import reports as consulting
 from tests.oracle import assert_same_rows
@@ -16,12 +16,12 @@ def _job(name):
 
 
 @pytest.mark.parametrize("name", SQL_BACKED)
-def test_matches_reference_sql(spark, sf001, duck001, name):
+def test_matches_result_sql(spark, sf001, duck001, name):
     df = _job(name)(spark, sf001)
-    assert_same_rows(df, duck001, reference_sql("consulting", name))
+    assert_same_rows(df, duck001, result_sql("consulting", name))
 
 
 @pytest.mark.parametrize("name", SQL_BACKED)
 def test_odd_tables(spark, odd, duck_odd, name):
     df = _job(name)(spark, odd)
-    assert_same_rows(df, duck_odd, reference_sql("consulting", name))
+    assert_same_rows(df, duck_odd, result_sql("consulting", name))

@@ -1,6 +1,6 @@
 import pytest
 
-from tablero.plans import available_sql, reference_sql
+from tablero.plans import available_sql, result_sql
 from tablero.plans.library import reports
 from tests.oracle import assert_same_rows
 
@@ -8,12 +8,12 @@ SQL_BACKED = available_sql("library")
 
 
 @pytest.mark.parametrize("name", SQL_BACKED)
-def test_matches_reference_sql(spark, sf001, duck001, name):
+def test_matches_result_sql(spark, sf001, duck001, name):
     df = getattr(reports, name)(spark, sf001)
-    assert_same_rows(df, duck001, reference_sql("library", name))
+    assert_same_rows(df, duck001, result_sql("library", name))
 
 
 @pytest.mark.parametrize("name", SQL_BACKED)
 def test_odd_tables(spark, odd, duck_odd, name):
     df = getattr(reports, name)(spark, odd)
-    assert_same_rows(df, duck_odd, reference_sql("library", name))
+    assert_same_rows(df, duck_odd, result_sql("library", name))
