@@ -68,22 +68,22 @@ def _search(rows: DataFrame, queries: DataFrame, codes: BinaryCodes, k: int, rad
     small = radius // SUBSTRINGS
     # Each index is dealt into n cells; a query probes every cell of every index.
     cells = F.transform(F.sequence(F.lit(0), F.lit(SUBSTRINGS - 1)), lambda i: i * n + F.pmod(F.xxhash64("id"), F.lit(n)))
-    indexed = rows.select(F.col("id").alias("id"), F.col("vector").alias("vector"), F.explode(cells.cast("array<int>")).alias("cell"))
+    indexed = rows.withColumn("cell", F.explode(cells.cast("array<int>")))
     every = F.sequence(F.lit(0), F.lit(SUBSTRINGS * n - 1))
-    probing = queries.select(F.col("id").alias("id"), F.col("vector").alias("vector"), F.explode(every).alias("cell"))
+    probing = queries.select(F.col("id").alias("query_id"), F.col("vector").alias("wanted"), F.explode(every).alias("cell"))
 
-    def matrix(table: pa.Table) -> np.ndarray:
-        return np.array(table["vector"].combine_chunks().flatten(), np.float64).reshape(table.num_rows, -1)
+    def matrix(column: pa.ChunkedArray) -> np.ndarray:
+        return np.array(column.combine_chunks().flatten(), np.float64).reshape(len(column), -1)
 
     def probe(index: pa.Table, asked: pa.Table) -> pa.Table:
         out: list[tuple[int, int, float]] = []
         if index.num_rows and asked.num_rows:
             which = asked["cell"][0].as_py() // n
-            ids, vectors, wanted = index["id"].to_numpy(), matrix(index), matrix(asked)
+            ids, vectors, wanted = index["id"].to_numpy(), matrix(index["vector"]), matrix(asked["wanted"])
             bits, probes = codes.encode(vectors), codes.encode(wanted)
             # Codes with the same substring are one entry of the index.
             entries, entry = np.unique(bits[:, parts[which]], axis=0, return_inverse=True)
-            for i, query in enumerate(asked["id"].to_pylist()):
+            for i, query in enumerate(asked["query_id"].to_pylist()):
                 near = (entries != probes[i, parts[which]]).sum(axis=1) <= small
                 at = np.flatnonzero(near[entry.ravel()] & (ids != query))
                 differ = bits[at] != probes[i]
