@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 # Vectors that the rotation and the radius are fitted to.
 SAMPLE = 10_000
 SUBSTRINGS = 4
+# Vectors that one task compares with the queries.
+CELL_ROWS = 4096
 # Share of true neighbours that the fitted radius must cover in the sample.
 COVER = 0.98
 
@@ -63,7 +65,7 @@ def _usable(vectors: DataFrame, id_column: str, vector: str) -> DataFrame:
 
 def _search(rows: DataFrame, queries: DataFrame, codes: BinaryCodes, k: int, radius: int) -> DataFrame:
     """The ``k`` nearest rows of each query among all codes within ``radius``."""
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = 1 + rows.count() // CELL_ROWS
     parts = np.array_split(np.arange(codes.bits), SUBSTRINGS)
     small = radius // SUBSTRINGS
     # Each index is dealt into n cells; a query probes every cell of every index.
