@@ -10,7 +10,7 @@ import numpy as np
 import xxhash
 
 # Chunks in each of the two generations that a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 250_000
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-# Rows handled at once inside a batch: bounds the Python objects alive for a
-# batch of long texts.
-SLICE_ROWS = 2000
+# Bytes of a batch that are handled at once: bounds the memory that a function
+# needs besides the batch itself.
+SLICE_BYTES = 1 << 20
 
 
 def add_columns(
@@ -34,8 +34,9 @@ def add_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(start, SLICE_ROWS)
+            rows = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
                 made = compute(part.column(position).to_pylist())
                 arrays = [x if isinstance(x, pa.Array) else pa.array(x, kind) for x, kind in zip(made, types)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *arrays], names=names)
