@@ -34,8 +34,8 @@ def _boundaries(sampled: list[tuple[int, float]], ranges: int) -> list[int]:
     return sorted(set(found))
 
 
-def _range_of(key: Column, boundaries: list[int]) -> Column:
-    """How many boundaries lie at or below ``key``, by binary search."""
+def range_of(key: Column, boundaries: list[int]) -> Column:
+    """How many of the ascending ``boundaries`` lie at or below ``key``, by binary search."""
     if not boundaries:
         return F.lit(0)
     steps = F.array(*(F.lit(1 << k) for k in reversed(range(len(boundaries).bit_length()))))
@@ -70,7 +70,7 @@ def assign_shards(docs: DataFrame, shards: int = 16, *, id_column: str = "doc_id
     boundaries = _boundaries(sorted((r["_key"], r["weight"]) for r in sampled), ranges)
 
     # Subdivide the ranges that hold more than twice their share.
-    ranged = records.withColumn("_range", _range_of(F.col("_key"), boundaries))
+    ranged = records.withColumn("_range", range_of(F.col("_key"), boundaries))
     fair = total / ranges
     full = ranged.groupBy("_range").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > 2 * fair).collect()
     parts = [1] * (len(boundaries) + 1)

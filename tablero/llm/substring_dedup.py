@@ -8,9 +8,9 @@ leaves under one node there begin with the same window.  A node with leaves in
 several documents is a repeat; all but the first document lose it.  Nodes that
 follow each other in a document join to its maximal repeats.
 
-Documents are dealt into blocks.  A block sends each of its nodes once, with
-the smallest document id, however often the passage stands in it, and gets
-back the nodes that an earlier document has.
+Documents are dealt into blocks, by ranges of their ids.  A block sends each of
+its nodes once, however often the passage stands in it, and gets back the nodes
+that an earlier block has.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablero.llm.chunks import mixed, window_hashes, word_hashes
+from tablero.llm.sharding import range_of
 
 WINDOW = 13
 # Documents whose prefixes are counted to balance the groups; it only affects
@@ -97,13 +98,14 @@ def _split_by(values: np.ndarray) -> list[np.ndarray]:
     return np.split(order, _edges(values[order])[1:]) if len(order) else []
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Bytes of 64-bit values, all first bytes first; small values compress well so."""
-    return np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
+def _packed(ascending: np.ndarray) -> bytes:
+    """Steps between ascending 64-bit values, all first bytes first; the high bytes are mostly 0 and compress well."""
+    steps = np.diff(ascending, prepend=np.uint64(0))
+    return np.ascontiguousarray(steps.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel(), dtype=np.uint64)
 
 
 def drop_repeats(docs: DataFrame, *, window: int = WINDOW, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -119,37 +121,39 @@ def drop_repeats(docs: DataFrame, *, window: int = WINDOW, id_column: str = "doc
     n = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     base = docs.drop("n_words", "n_removed")
     common = _common_prefixes(base.select(id_column, text), text, n, window)
-    blocks = base.withColumn("_block", F.pmod(F.xxhash64(id_column, text), F.lit(n)).cast("int")).repartition(n // 2, "_block")
+    steps = [k / n for k in range(1, n)]
+    bounds = base.agg(F.percentile_approx(F.col(id_column).cast("long"), steps, 20 * n)).first()[0] or []
+    # Rows without an id have nothing to lose and are dealt out by their text.
+    spread = F.pmod(F.xxhash64(text), F.lit(n))
+    block = F.when(F.col(id_column).isNull(), spread).otherwise(range_of(F.col(id_column), sorted(set(bounds))))
+    blocks = base.withColumn("_block", block.cast("int")).repartition(n // 2, "_block")
     schema = T.StructType([*base.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     arrow = to_arrow_schema(schema)
 
     def nodes(block: pa.Table) -> pa.Table:
-        """The block's distinct windows, by group, with the first document of each."""
+        """The block's distinct windows, by group."""
         key = block["_block"][0].as_py()
-        block = block.select([id_column, text]).filter(pc.is_valid(block[id_column])).sort_by(id_column)
-        flat, _, at, owner = _windows(block[text].to_pylist(), window)
+        block = block.select([id_column, text]).filter(pc.is_valid(block[id_column]))
+        flat, _, at, _ = _windows(block[text].to_pylist(), window)
         hashes, first = np.unique(window_hashes(flat, window)[at], return_index=True)
-        ids = block[id_column].to_numpy()[owner[first]]
         group = _groups(flat, at[first], common, n)
         parts = _split_by(group)
         columns = {
             "group": pa.array([int(group[p[0]]) for p in parts], pa.int64()),
             "block": pa.array([key] * len(parts), pa.int32()),
-            "hashes": pa.array([hashes[p].tobytes() for p in parts], pa.binary()),
-            "ids": pa.array([_planes(ids[p]) for p in parts], pa.binary()),
+            "hashes": pa.array([_packed(hashes[p]) for p in parts], pa.binary()),
         }
         return pa.table(columns)
 
     def repeats(rows: pa.Table) -> pa.Table:
-        """For each block, the windows of the group that an earlier document has."""
+        """For each block, the windows of the group that an earlier block has."""
         packed = rows["hashes"].to_pylist()
-        hashes = np.frombuffer(b"".join(packed), np.uint64)
-        ids = np.concatenate([_from_planes(x) for x in rows["ids"].to_pylist()])
+        hashes = np.concatenate([_unpacked(x) for x in packed])
         block = np.repeat(rows["block"].to_numpy(), [len(x) // 8 for x in packed])
         order = np.argsort(hashes, kind="stable")
         edges = _edges(hashes[order])
-        first = np.minimum.reduceat(ids[order], edges)
-        later = order[ids[order] > np.repeat(first, np.diff(np.append(edges, len(order))))]
+        first = np.minimum.reduceat(block[order], edges)
+        later = order[block[order] > np.repeat(first, np.diff(np.append(edges, len(order))))]
         parts = [later[p] for p in _split_by(block[later])]
         columns = {
             "_block": pa.array([int(block[p[0]]) for p in parts], pa.int32()),
@@ -184,7 +188,7 @@ def drop_repeats(docs: DataFrame, *, window: int = WINDOW, id_column: str = "doc
         return pa.Table.from_arrays(columns, schema=arrow)
 
     shared = (
-        blocks.groupBy("_block").applyInArrow(nodes, "group long, block int, hashes binary, ids binary")
+        blocks.groupBy("_block").applyInArrow(nodes, "group long, block int, hashes binary")
         .groupBy("group").applyInArrow(repeats, "_block int, hashes binary")
     )
     return blocks.groupBy("_block").cogroup(shared.groupBy("_block")).applyInArrow(cut, schema)
