@@ -101,6 +101,8 @@ def _tile_rows(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """Links of the texts in one task: counts per text, and a forest that joins what is linked."""
     out = []
     for (_, one, other), tile in rows.groupby(["root", "one", "other"], sort=False):
+        # Rows that share an id may have different texts; one stands for it.
+        tile = tile.sort_values("grams").drop_duplicates("rep")
         ids, weights, side = tile["rep"].to_numpy(), tile["copies"].to_numpy(), tile["side"].to_numpy()
         linked = _similar([np.frombuffer(x, np.uint64) for x in tile["grams"]], similarity)
         np.fill_diagonal(linked, False)
@@ -162,8 +164,6 @@ def near_duplicates(
 
     named = base.where("doc is not null").join(spots.select("rep", "root", "sides", "side", "copies"), F.col("doc") == F.col("rep"))
     sets = add_columns(named.drop("doc"), "text", [("grams", T.BinaryType())], grams).drop("text")
-    # Rows that share an id may have different texts; the first stands for it.
-    sets = sets.groupBy("rep", "root", "sides", "side", "copies").agg(F.max("grams").alias("grams"))
     paired = sets.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
     tiles = paired.select("rep", "root", "side", "copies", "grams", F.least("side", "with").alias("one"), F.greatest("side", "with").alias("other"))
     task = F.pmod(F.xxhash64("root", "one", "other"), F.lit(16 * n))
