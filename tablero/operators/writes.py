@@ -119,6 +119,15 @@ class TableStore:
         """Committed version folders, oldest first."""
         return [self._version_path(name, c[1], c[2]) for c in self._commits(name)]
 
+    def labelled_versions(self, name: str) -> list[tuple[str, str]]:
+        """Label and folder of every committed version, oldest first."""
+        return [(c[1], self._version_path(name, c[1], c[2])) for c in self._commits(name)]
+
+    def read_labelled(self, name: str, labels: set[str]) -> DataFrame | None:
+        """The parts of a table that were written under one of ``labels``, or None."""
+        parts = [path for label, path in self.labelled_versions(name) if label in labels]
+        return self.spark.read.parquet(*parts) if parts else None
+
     def read(self, name: str, path: str | None = None) -> DataFrame:
         """Read the current table (or the single version at ``path``)."""
         parts = [path] if path else self.current_parts(name)

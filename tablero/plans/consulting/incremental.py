@@ -6,8 +6,8 @@ winners into the stored current-jobs table, and recomputes only the
 (consultant, month) groups that a new or replaced winner touches — both
 the month a restated job leaves and the month it enters.  The load time
 reached is committed last, after both tables are written, so a restart
-simply reruns the load: winners are a maximum and groups are recomputed
-from the jobs table, so nothing is counted twice.
+simply reruns the load: only what finished loads wrote is read, whatever a
+stopped one left behind.
 """
 
 from __future__ import annotations
@@ -34,9 +34,14 @@ def _latest(df: DataFrame) -> DataFrame:
     return df.groupBy(*JOB_KEY).agg(best).select(*JOB_KEY, *[F.col(f"_w.{c}").alias(c) for c in _WIN])
 
 
+def committed_loads(store: TableStore) -> set[str]:
+    """Labels of the loads that were finished."""
+    return {label for label, _ in store.labelled_versions(LOADS_TABLE)}
+
+
 def last_load_time(store: TableStore) -> dt.datetime | None:
     """Load time reached by the last committed load, or None before the first."""
-    labels = [c[1] for c in store._commits(LOADS_TABLE)]
+    labels = committed_loads(store)
     if not labels:
         return None
     return max(dt.datetime.strptime(x, "hasta-%Y%m%dT%H%M%S%f") for x in labels)
@@ -68,9 +73,10 @@ def monthly_fees_incremental(spark: SparkSession, source: str, until: dt.datetim
 def _apply_load(store: TableStore, rows: DataFrame, reached: dt.datetime) -> None:
     label = reached.strftime("hasta-%Y%m%dT%H%M%S%f")
     new = _latest(rows)
-    has_jobs = bool(store.current_parts(JOBS_TABLE))
-    if has_jobs:
-        stored = store.read(JOBS_TABLE).select(*JOB_KEY, *_WIN)
+    # What a stopped load left behind is compared with nothing and counts for nothing.
+    stored = store.read_labelled(JOBS_TABLE, committed_loads(store))
+    if stored is not None:
+        stored = stored.select(*JOB_KEY, *_WIN)
         old = _latest(stored.join(new.select(*JOB_KEY), list(JOB_KEY), "left_semi"))
         merged = _latest(old.unionByName(new))
         changed = merged.alias("m").join(old.alias("o"), list(JOB_KEY), "left").filter(
@@ -81,12 +87,13 @@ def _apply_load(store: TableStore, rows: DataFrame, reached: dt.datetime) -> Non
         touched_old = old.join(changed.select(*JOB_KEY), list(JOB_KEY), "left_semi")
     else:
         changed, touched_old = new, None
-    store.append(changed, JOBS_TABLE, label=label)
+    path = store.append(changed, JOBS_TABLE, label=label)
     months = changed.select("id_profesional", month_start("fin_asesoria").alias("mes"))
     if touched_old is not None:
         months = months.unionByName(touched_old.select("id_profesional", month_start("fin_asesoria").alias("mes")))
     months = months.filter(F.col("mes").isNotNull()).dropDuplicates()
-    current = _latest(store.read(JOBS_TABLE).select(*JOB_KEY, *_WIN)).filter(F.col("fin_asesoria").isNotNull())
+    written = store.read(JOBS_TABLE, path).select(*JOB_KEY, *_WIN)
+    current = _latest(written if stored is None else stored.unionByName(written)).filter(F.col("fin_asesoria").isNotNull())
     current = current.withColumn("mes", month_start("fin_asesoria")).join(months, ["id_profesional", "mes"], "left_semi")
     totals = _month_totals(current)
     # Groups left without jobs get a zero row that hides their earlier total.
@@ -100,10 +107,10 @@ def _apply_load(store: TableStore, rows: DataFrame, reached: dt.datetime) -> Non
 
 def current_monthly_fees(store: TableStore) -> DataFrame:
     """Per (consultant, month) the totals of the latest load that touched it."""
-    if not store.current_parts(RESULT_TABLE):
+    parts = store.read_labelled(RESULT_TABLE, committed_loads(store))
+    if parts is None:
         spark = store.spark
         return spark.createDataFrame([], "id_profesional bigint, mes date, nro_asesorias bigint, monto decimal(38,2)")
-    parts = store.read(RESULT_TABLE)
     latest = parts.groupBy("id_profesional", "mes").agg(F.max(F.struct("_carga", "nro_asesorias", "monto")).alias("_l"))
     return latest.filter(F.col("_l.nro_asesorias") > 0).select(
         "id_profesional", "mes", F.col("_l.nro_asesorias").alias("nro_asesorias"), F.col("_l.monto").alias("monto")

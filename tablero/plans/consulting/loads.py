@@ -19,7 +19,7 @@ from tablero.operators.dedup import JOB_KEY, latest_jobs
 from tablero.operators.numbering import number_rows
 from tablero.operators.writes import TableStore
 from tablero.session import ensure_checkpoint_dir
-from tablero.sources.tables import read_table
+from tablero.sources.tables import read_table, source_version
 
 JOB_COLUMNS = ("id_profesional", "cod_empresa", "honorario", "inicio_asesoria", "fin_asesoria", "registrado_en")
 
@@ -85,17 +85,18 @@ def surrogate_keys(clean: DataFrame, start: int = 1, step: int = 1, stored_max:
 
 def surrogate_key_jobs(spark, source, start: int = 1, step: int = 1, stored_max: int | None = None,
                        store: TableStore | None = None) -> DataFrame:
-    """Key the clean jobs and append them to the keyed job table.
+    """Key the clean jobs and store them as a new version of the keyed job table.
 
-    A load is labelled by its parameters; a committed load with the same
-    label is returned instead of being appended a second time.
+    A version is labelled by its parameters and its source's files; while
+    neither changes, the committed version is returned.
     """
     store = store or TableStore.for_source(spark, source)
-    label = f"load-{start}-{step}-{'none' if stored_max is None else stored_max}"
+    version = source_version(spark, source, "asesoria")
+    label = f"load-{start}-{step}-{'none' if stored_max is None else stored_max}-{version}"
     done = store.committed_path(KEYED_JOBS, label)
     if done is None:
         clean = ingest_consulting_jobs(spark, source, store)
-        done = store.append(surrogate_keys(clean, start, step, stored_max), KEYED_JOBS, label=label)
+        done = store.publish(surrogate_keys(clean, start, step, stored_max), KEYED_JOBS, label=label)
     return store.read(KEYED_JOBS, done)
 
 
@@ -132,9 +133,10 @@ def company_period_lookup(spark, source, company: int = 1, date_from: dt.date |
     date_from = as_date(date_from or dt.date(last_year, 1, 1))
     date_to = as_date(date_to or dt.date(last_year + 1, 1, 1))
     store = store or TableStore.for_source(spark, source)
-    path = store.committed_path(CLUSTERED_JOBS, "layout")
+    layout = f"layout-{source_version(spark, source, 'asesoria')}"
+    path = store.committed_path(CLUSTERED_JOBS, layout)
     if path is None:
-        path = store.publish(clustered_jobs(read_table(spark, source, "asesoria")), CLUSTERED_JOBS, label="layout")
+        path = store.publish(clustered_jobs(read_table(spark, source, "asesoria")), CLUSTERED_JOBS, label=layout)
     jobs = store.read(CLUSTERED_JOBS, path)
     hit = (
         (F.col("cod_empresa") == F.lit(company))

@@ -22,7 +22,7 @@ from tablero.operators.bands import band_join
 from tablero.operators.codes import CodeTable
 from tablero.operators.dedup import JOB_KEY, latest_jobs
 from tablero.operators.writes import TableStore, publish_view
-from tablero.sources.tables import read_table
+from tablero.sources.tables import read_table, source_version
 
 def _fee() -> Column:
     return F.col("honorario")
@@ -182,8 +182,8 @@ def adjusted_consultants(asesoria, profesional, as_of=None, month: int = 3, thre
     return joined.select(*[new_salary.alias(c) if c == "sueldo" else F.col(c) for c in profesional.columns])
 
 
-def adjustment_label(as_of: dt.date, month: int) -> str:
-    return f"ajuste-{as_of.year - 1}-{month:02d}"
+def adjustment_label(as_of: dt.date, month: int, threshold: int, version: str) -> str:
+    return f"ajuste-{as_of.year - 1}-{month:02d}-{threshold}-{version}"
 
 
 def salary_adjustment(spark, source, as_of=None, month: int = 3, threshold: int = 1_000_000,
@@ -197,7 +197,9 @@ def salary_adjustment(spark, source, as_of=None, month: int = 3, threshold: int
     as_of = as_date(as_of)
     store = store or TableStore.for_source(spark, source)
     base = read_table(spark, source, "profesional")
-    name, label = "profesional", adjustment_label(as_of, month)
+    name, label = "profesional", adjustment_label(
+        as_of, month, threshold, source_version(spark, source, "asesoria", "profesional")
+    )
     path = store.committed_path(name, label)
     if path is None:
         adjusted = adjusted_consultants(read_table(spark, source, "asesoria"), base, as_of, month, threshold)
@@ -525,11 +527,18 @@ def updated_companies(empresa, lo: int, hi: int, sector: int) -> DataFrame:
 
 def update_company_sector(spark, source, lo: int = 1, hi: int = 50, sector: int = 1,
                           store: TableStore | None = None) -> DataFrame:
-    """Write a new version of the company table with the sector set in a code range."""
+    """Write a new version of the company table with the sector set in a code range.
+
+    The update starts from the current version, or from the source when its
+    files have changed since.  Repeating the last update returns its result.
+    """
     store = store or TableStore.for_source(spark, source)
-    base = read_table(spark, source, "empresa")
-    label = f"sector-{lo}-{hi}-{sector}"
-    path = store.committed_path("empresa", label) or store.publish(updated_companies(base, lo, hi, sector), "empresa", label=label)
+    version = source_version(spark, source, "empresa")
+    label = f"sector-{lo}-{hi}-{sector}-{version}"
+    earlier = [(x, path) for x, path in store.labelled_versions("empresa") if x.endswith(version)]
+    path = earlier.pop()[1] if earlier and earlier[-1][0] == label else None
+    base = store.read("empresa", earlier[-1][1]) if earlier else read_table(spark, source, "empresa")
+    path = path or store.publish(updated_companies(base, lo, hi, sector), "empresa", label=label)
     new = store.read("empresa", path).select("cod_empresa", "cod_sector")
     old = base.select("cod_empresa", F.col("cod_sector").alias("cod_sector_anterior"))
     return old.join(new, "cod_empresa", "inner").select("cod_empresa", "cod_sector_anterior", "cod_sector")

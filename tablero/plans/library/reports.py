@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from decimal import Decimal
 
@@ -14,7 +13,7 @@ from tablero.functions.numbers import exact, ratio_round_to_long, round_to_long
 from tablero.operators.codes import CodeTable
 from tablero.operators.numbering import number_rows
 from tablero.operators.writes import TableStore, publish_view
-from tablero.sources.tables import read_table
+from tablero.sources.tables import read_table, source_version
 
 COPY_KEY = ("libroid", "ejemplarid")
 # Daily fine as a share of the book's price.
@@ -163,12 +162,12 @@ def bucketed_tables(spark: SparkSession, source: str, buckets: int | None = None
 
     Both tables use the same bucket count, so a join on the book reads
     matching buckets side by side without shuffling either table.  The
-    tables are named after the source folder and built once per catalog;
+    tables are named after the source's files and built once per catalog;
     each build writes to a fresh folder of the source's table store, so a
     new session never collides with files of an earlier one.
     """
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
+    tag = source_version(spark, source, "prestamo", "ejemplar")
     loans_t, copies_t = f"prestamo_por_libro_{tag}_{n}", f"ejemplar_por_libro_{tag}_{n}"
     root = TableStore.for_source(spark, source).root
     for name, df in (
@@ -195,10 +194,10 @@ def loan_copy_join(spark, source, buckets: int | None = None) -> DataFrame:
     """Join loans to copies over the two tables stored co-bucketed by book.
 
     The join keys are (book, copy) while the buckets are by book alone;
-    ``spark.sql.requireAllClusterKeysForCoPartition=false`` lets Spark use
+    ``spark.sql.requireAllClusterKeysForCoPartition=false``, which
+    ``build_session`` sets, lets Spark use
     the book buckets of both sides as they are, so neither table is
     shuffled.
     """
-    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
     loans_t, copies_t = bucketed_tables(spark, source, buckets)
     return loan_copy_join_from(spark.table(loans_t), spark.table(copies_t))

@@ -8,6 +8,8 @@ never has to infer types.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -97,8 +99,32 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Tables that the quality checks cover.
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+SCHEMAS |= {
+    # Monthly earnings (H) and deductions (D) of workers.
+    "haberes_descuentos": _schema(
+        ("numrut_t", _L), ("id_sucursal", _I), ("mes_proceso", _I), ("anno_proceso", _I),
+        ("tipo_registro", _S), ("sueldo_base", _L), ("comision", _L), ("colacion", _L),
+        ("movilizacion", _L), ("prevision", _L), ("salud", _L),
+    ),
+    # Shop products.
+    "producto": _schema(
+        ("codproducto", _L), ("descripcion", _S), ("procedencia", _S),
+        ("valorcompradolar", T.DecimalType(10, 2)), ("vunitario", _L), ("totalstock", _I),
+    ),
+    # Properties to let, with the name of their type.
+    "propiedad": _schema(
+        ("nro_propiedad", _L), ("id_tipo_propiedad", _I), ("desc_tipo_propiedad", _S),
+        ("direccion_propiedad", _S), ("superficie", T.DecimalType(9, 2)), ("valor_arriendo", _L),
+    ),
+    # Rentals of properties.
+    "arriendo_propiedad": _schema(
+        ("nro_propiedad", _L), ("numrut_cli", _L), ("fecini_arriendo", _D), ("fecter_arriendo", _D),
+    ),
+}
+
 
 def table_path(source: str, name: str) -> str:
     """Location of one table under a source folder."""
@@ -113,3 +139,17 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order given."""
     return [read_table(spark, source, n) for n in names]
+
+
+def source_version(spark: SparkSession, source: str, *names: str) -> str:
+    """Short digest of the files of some tables; it changes whenever one of them does."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(source, name))
+        files = path.getFileSystem(conf).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:12]

@@ -1,103 +1,36 @@
 """Per company and month consulting fees maintained from a stream of job rows.
 
 A restatement (same job key, later load time) replaces the earlier row, and
-may move the job to another month.  ``applyInPandasWithState`` keeps the
-current winning row of every job key as streaming state; when a batch
-brings a newer row for a key, the operator emits a retraction of the old
-winner and an insertion of the new one.  Each batch's retractions and
-insertions are summed per (company, month) and appended once; the table is
-the sum of all appended deltas.  Nothing is dropped for lateness.
+may move the job to another month.  Each micro-batch appends the latest row of
+every job it holds; fees are taken from the latest of all stored rows of a job.
+The latest row is a maximum, so late, repeated and replayed rows change
+nothing, and no state is kept between batches.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
 from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tablero.operators.dedup import JOB_KEY
+from tablero.functions.dates import month_start
+from tablero.operators.dedup import latest_jobs
 from tablero.operators.writes import TableStore
 from tablero.sources.tables import SCHEMAS
 from tablero.streaming.sinks import batch_appender
 
-FEES_TABLE = "honorarios_empresa_mes_stream"
-
-_STATE = T.StructType([
-    T.StructField("reg", T.LongType()),
-    T.StructField("fee", T.StringType()),
-    T.StructField("fin", T.IntegerType()),
-])
-_DELTA = T.StructType([
-    T.StructField("cod_empresa", T.LongType()),
-    T.StructField("fin_dia", T.IntegerType()),
-    T.StructField("d_n", T.LongType()),
-    T.StructField("d_monto", T.DecimalType(38, 10)),
-])
-_EPOCH = dt.date(1970, 1, 1)
-
-
-def _rank(reg, fee, fin):
-    """Order of candidate rows: later load, then larger fee, then later end (nulls lowest)."""
-    return (reg, fee is not None, fee if fee is not None else Decimal(0), fin is not None, fin if fin is not None else -(1 << 40))
-
-
-def _winner_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit (-old, +new) contributions when a newer row replaces a job's winner."""
-    best = None
-    if state.exists:
-        reg, fee, fin = state.get
-        best = (reg, Decimal(fee) if fee is not None else None, fin)
-    start = best
-    for pdf in batches:
-        for reg, fee, fin in zip(pdf["_reg"], pdf["honorario"], pdf["_fin"]):
-            fee = None if fee is None or (isinstance(fee, float) and pd.isna(fee)) else Decimal(fee)
-            fin = None if pd.isna(fin) else int(fin)
-            cand = (int(reg), fee, fin)
-            if best is None or _rank(*cand) > _rank(*best):
-                best = cand
-    if best == start:
-        return
-    company = int(key[1])
-    rows = []
-    if start is not None and start[2] is not None:
-        rows.append((company, start[2], -1, -(start[1] or Decimal(0))))
-    if best[2] is not None:
-        rows.append((company, best[2], 1, best[1] or Decimal(0)))
-    state.update((best[0], None if best[1] is None else str(best[1]), best[2]))
-    if rows:
-        yield pd.DataFrame(rows, columns=["cod_empresa", "fin_dia", "d_n", "d_monto"])
-
-
-def _month_deltas(batch: DataFrame) -> DataFrame:
-    mes = F.trunc(F.date_add(F.lit(_EPOCH), F.col("fin_dia")), "month")
-    return batch.groupBy("cod_empresa", mes.alias("mes")).agg(
-        F.sum("d_n").alias("d_n"), F.sum("d_monto").alias("d_monto")
-    )
+JOBS_TABLE = "asesoria_vigente_stream"
 
 
 def start_consulting_fees(spark: SparkSession, arrivals: str, store: TableStore, checkpoints: str,
                           files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the fee-maintenance query over Parquet job files arriving in ``arrivals``."""
+    """Start storing jobs from Parquet files arriving in ``arrivals``."""
     raw = spark.readStream.schema(SCHEMAS["asesoria"]).option("maxFilesPerTrigger", files_per_trigger).parquet(arrivals)
-    rows = raw.select(
-        *JOB_KEY, "honorario",
-        F.unix_micros(F.col("registrado_en").cast("timestamp")).alias("_reg"),
-        F.unix_date("fin_asesoria").alias("_fin"),
-    )
-    deltas = rows.groupBy(*JOB_KEY).applyInPandasWithState(
-        _winner_changes, _DELTA, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     return (
-        deltas.writeStream.outputMode("append")
-        .foreachBatch(batch_appender(store, FEES_TABLE, _month_deltas))
+        raw.writeStream.foreachBatch(batch_appender(store, checkpoints, {JOBS_TABLE: latest_jobs}))
         .option("checkpointLocation", f"{checkpoints}/honorarios")
         .trigger(**trigger)
         .start()
@@ -105,10 +38,9 @@ def start_consulting_fees(spark: SparkSession, arrivals: str, store: TableStore,
 
 
 def consulting_fees_result(store: TableStore) -> DataFrame:
-    """Current per (company, month) job count and fees: the sum of all deltas."""
-    parts = store.read(FEES_TABLE)
-    totals = parts.groupBy("cod_empresa", "mes").agg(F.sum("d_n").alias("n"), F.sum("d_monto").alias("m"))
-    return totals.filter(F.col("n") > 0).select(
-        "cod_empresa", "mes", F.col("n").cast("bigint").alias("nro_asesorias"),
-        F.coalesce(F.col("m"), F.lit(Decimal(0))).cast("decimal(38,2)").alias("monto"),
+    """Current jobs and fees per company and month of their end."""
+    jobs = latest_jobs(store.read(JOBS_TABLE)).filter(F.col("fin_asesoria").isNotNull())
+    return jobs.groupBy("cod_empresa", month_start("fin_asesoria").alias("mes")).agg(
+        F.count(F.lit(1)).alias("nro_asesorias"),
+        F.coalesce(F.sum("honorario"), F.lit(Decimal(0))).cast("decimal(38,2)").alias("monto"),
     )

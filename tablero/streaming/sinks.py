@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablero.operators.writes import TableStore
 
-BATCH = "_batch"
 
+def batch_appender(store: TableStore, checkpoints: str, tables: dict[str, Callable[[DataFrame], DataFrame]]):
+    """``foreachBatch`` function that appends what each batch gives to each table, once.
 
-def batch_appender(store: TableStore, table: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
-    """``foreachBatch`` function appending each batch once, tagged with its id."""
+    Batches are named by the stream's checkpoint folder and their number, so a
+    replayed batch is skipped and another stream over the same store isn't.
+    """
+    stream = hashlib.sha1(checkpoints.rstrip("/").encode()).hexdigest()[:12]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if store.committed_path(table, label) is not None:
-            return
-        out = prepare(batch) if prepare else batch
-        store.append(out.withColumn(BATCH, F.lit(batch_id).cast("bigint")), table, label=label)
+        for table, prepare in tables.items():
+            label = f"batch-{stream}-{batch_id}"
+            if store.committed_path(table, label) is None:
+                store.append(prepare(batch), table, label=label)
 
     return write

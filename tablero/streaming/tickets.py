@@ -1,13 +1,10 @@
-"""Running per-seller monthly ticket sales from ticket rows arriving as a stream.
+"""Per-seller monthly ticket sales from ticket rows arriving as a stream.
 
-Rows are deduplicated with state kept only within a watermark on the load
-time (an exact repeat carries the same load time as its original), dates
-are parsed, and a stateful aggregation keeps one running total per
-(seller, month) whatever the sale date: a row that arrives late updates its
-own month.  In update mode each micro-batch emits the new totals of the
-keys it touched; the table keeps, per key, the totals of the latest batch.
-Rows with unreadable dates go to a quarantine table through the exactly-once
-Parquet file sink.
+Each micro-batch appends its distinct tickets to a table, and those with an
+unreadable date to a quarantine table.  The totals are taken over all stored
+tickets, each counted once, so a ticket that arrives late, twice or through a
+restarted stream ends up in its own month once.  No state is kept between
+batches and nothing is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -19,65 +16,38 @@ from pyspark.sql.streaming import StreamingQuery
 from tablero.functions.dates import month_start, parse_day_first
 from tablero.operators.writes import TableStore
 from tablero.sources.tables import SCHEMAS
-from tablero.streaming.sinks import BATCH, batch_appender
+from tablero.streaming.sinks import batch_appender
 
-SALES_TABLE = "ventas_mensuales_stream"
+TICKETS_TABLE = "tickets_stream"
 QUARANTINE_TABLE = "tickets_cuarentena_stream"
 
 
-def _deduplicated(spark: SparkSession, arrivals: str, files_per_trigger: int, delay: str) -> DataFrame:
-    raw = spark.readStream.schema(SCHEMAS["tickets_concierto"]).option("maxFilesPerTrigger", files_per_trigger).parquet(arrivals)
-    rows = raw.withColumn("_evt", F.col("registrado_en").cast("timestamp")).withWatermark("_evt", delay).dropDuplicates()
-    return rows.withColumn("fecha", parse_day_first("fecha_ticket"))
+def _readable(batch: DataFrame) -> DataFrame:
+    return batch.withColumn("fecha", parse_day_first("fecha_ticket")).filter(F.col("fecha").isNotNull()).dropDuplicates()
+
+
+def _unreadable(batch: DataFrame) -> DataFrame:
+    return batch.filter(parse_day_first("fecha_ticket").isNull()).dropDuplicates()
 
 
 def start_ticket_sales(spark: SparkSession, arrivals: str, store: TableStore, checkpoints: str,
-                       files_per_trigger: int = 1, delay: str = "1 hour", available_now: bool = True) -> list[StreamingQuery]:
-    """Start the sales and quarantine queries over Parquet files arriving in ``arrivals``."""
-    parsed = _deduplicated(spark, arrivals, files_per_trigger, delay)
-    sales = (
-        parsed.filter(F.col("fecha").isNotNull())
-        .groupBy("numrut_t", month_start("fecha").alias("mes"))
-        .agg(
-            F.count(F.lit(1)).alias("nro_tickets"),
-            F.sum("monto_ticket").alias("ventas"),
-            F.sum(F.coalesce("valor_comision", F.lit(0))).alias("comision"),
-        )
-    )
+                       files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Start storing tickets from Parquet files arriving in ``arrivals``."""
+    raw = spark.readStream.schema(SCHEMAS["tickets_concierto"]).option("maxFilesPerTrigger", files_per_trigger).parquet(arrivals)
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-    q1 = (
-        sales.writeStream.outputMode("update")
-        .foreachBatch(batch_appender(store, SALES_TABLE))
+    return (
+        raw.writeStream.foreachBatch(batch_appender(store, checkpoints, {TICKETS_TABLE: _readable, QUARANTINE_TABLE: _unreadable}))
         .option("checkpointLocation", f"{checkpoints}/ventas")
         .trigger(**trigger)
         .start()
     )
-    bad = parsed.filter(F.col("fecha").isNull()).drop("fecha", "_evt")
-    q2 = (
-        bad.writeStream.outputMode("append").format("parquet")
-        .option("path", f"{store.root}/{QUARANTINE_TABLE}")
-        .option("checkpointLocation", f"{checkpoints}/cuarentena")
-        .trigger(**trigger)
-        .start()
-    )
-    return [q1, q2]
 
 
 def ticket_sales_result(store: TableStore) -> DataFrame:
-    """Current totals: per (seller, month), the row of the latest batch that touched it."""
-    parts = store.read(SALES_TABLE)
-    latest = parts.groupBy("numrut_t", "mes").agg(F.max(F.struct(BATCH, "nro_tickets", "ventas", "comision")).alias("_l"))
-    return latest.select(
-        "numrut_t", "mes",
-        F.col("_l.nro_tickets").cast("bigint").alias("nro_tickets"),
-        F.col("_l.ventas").cast("bigint").alias("ventas"),
-        F.col("_l.comision").cast("bigint").alias("comision"),
+    """Tickets, sales and commission per seller and month over all stored tickets."""
+    tickets = store.read(TICKETS_TABLE).dropDuplicates()
+    return tickets.groupBy("numrut_t", month_start("fecha").alias("mes")).agg(
+        F.count(F.lit(1)).alias("nro_tickets"),
+        F.sum("monto_ticket").alias("ventas"),
+        F.sum(F.coalesce("valor_comision", F.lit(0))).cast("bigint").alias("comision"),
     )
-
-
-def compact_ticket_sales(store: TableStore) -> str:
-    """Fold all batches into one full version; later batches append on top of it."""
-    snapshot = ticket_sales_result(store).withColumn(BATCH, F.lit(-1).cast("bigint"))
-    parts = store.read(SALES_TABLE)
-    last = parts.agg(F.max(BATCH)).first()[0]
-    return store.publish(snapshot.withColumn(BATCH, F.lit(last).cast("bigint")), SALES_TABLE, label="compacted")
