@@ -74,6 +74,9 @@ class BytePairCoder:
                 self.pieces[i] = bytes(values[c] for c in piece)
         for piece, i in self.special.items():
             self.pieces[i] = piece.encode()
+        self._sizes = np.array([len(p) for p in self.pieces], np.int64)
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        self._bytes = np.frombuffer(b"".join(self.pieces), np.uint8)
         self._letter = np.array([vocab[x] for x in letters], np.int64)
         self._size = len(self.pieces)
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in spec["model"]["merges"]]
@@ -202,9 +205,14 @@ class BytePairCoder:
         coded = self._plain(spans)
         return [b"".join([coded[at], *(x for k, mark in enumerate(marks) for x in (np.uint32(mark).tobytes(), coded[at + 1 + k]))]) if marks else coded[at] for at, marks in plans]
 
-    def decode(self, ids: list[int]) -> str:
-        """Text of a list of ids; bytes that aren't UTF-8 become replacement characters."""
-        return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
+        """Texts of consecutive runs of ids; bytes that aren't UTF-8 become replacement characters."""
+        sizes = self._sizes[ids]
+        ends = np.cumsum(sizes)
+        place = np.arange(int(sizes.sum())) + np.repeat(self._starts[ids] - (ends - sizes), sizes)
+        data = self._bytes[place].tobytes()
+        edges = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])].tolist()
+        return [data[a:b].decode("utf-8", "replace") for a, b in zip(edges[:-1], edges[1:])]
 
 
 _coders: dict[int, BytePairCoder] = {}
@@ -239,8 +247,9 @@ def decode(df: DataFrame, path: str, ids: str = "token_ids", text: str = "decode
     """``df`` with the text of each list of ids in column ``text``; null for a null list."""
     content = read_tokenizer(path)
 
-    def texts(rows: list) -> list:
-        coder = coder_for(content)
-        return [[None if row is None else coder.decode(row) for row in rows]]
+    def texts(rows: pa.ListArray) -> list:
+        counts = rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        found = coder_for(content).decode(rows.flatten().to_numpy(), counts.astype(np.int64))
+        return [[t if known else None for t, known in zip(found, rows.is_valid().to_pylist())]]
 
-    return add_columns(df, ids, [(text, T.StringType())], texts)
+    return add_columns(df, ids, [(text, T.StringType())], texts, arrow=True)

@@ -19,11 +19,13 @@ def add_columns(
     column: str,
     fields: list[tuple[str, T.DataType]],
     compute: Callable[[list], list],
+    *,
+    arrow: bool = False,
 ) -> DataFrame:
     """``df`` with new columns computed from the values of ``column``.
 
     ``compute`` takes a list of values (None for null) and returns one list or
-    Arrow array per new column.  Input columns that bear the name of a new
+    Arrow array per new column; with ``arrow`` it takes an Arrow array.  Input columns that bear the name of a new
     column are replaced.
     """
     base = df.drop(*(name for name, _ in fields))
@@ -37,7 +39,8 @@ def add_columns(
             rows = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
             for start in range(0, batch.num_rows, rows):
                 part = batch.slice(start, rows)
-                made = compute(part.column(position).to_pylist())
+                values = part.column(position)
+                made = compute(values if arrow else values.to_pylist())
                 arrays = [x if isinstance(x, pa.Array) else pa.array(x, kind) for x, kind in zip(made, types)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *arrays], names=names)
 

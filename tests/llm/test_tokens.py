@@ -40,6 +40,15 @@ def test_ids_and_texts_equal_the_library(docs):
         assert row["decoded_text"] == (row["text"] or "")
 
 
+def test_decoding_of_broken_and_missing_ids(spark):
+    path = bpe.tokenizer_file("byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    first = tokenizer.encode("😀").ids[:1]
+    rows = spark.createDataFrame([(first,), (None,), ([],), ([*first, 50256],)], "token_ids array<int>").coalesce(1)
+    texts = [r["decoded_text"] for r in bpe.decode(rows, path).collect()]
+    assert texts == [tokenizer.decode(first), None, "", tokenizer.decode([*first, 50256], skip_special_tokens=False)]
+
+
 def test_whole_documents_equal_the_library(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     ids = library("byte_bpe_50k.json")
@@ -91,7 +100,7 @@ def test_cuts_are_the_cheapest():
         assert cost(packing.choose_cuts(places, penalties, 12)[1:]) == min(map(cost, ways))
 
 
-def test_long_stream_is_packed_in_runs(spark, monkeypatch):
+def test_long_stream_is_packed_in_runs(spark):
     docs = spark.createDataFrame([(i, "One two. " * 3000) for i in range(60)], "doc_id long, text string").coalesce(1)
     pieces = packing.pack(docs, bpe.tokenizer_file("byte_bpe_50k.json"))
     sizes = pieces.groupBy("sequence_id").sum("length").toPandas()["sum(length)"]
