@@ -116,7 +116,7 @@ SCHEMAS |= {
     ),
     # Properties to let, with the name of their type.
     "propiedad": _schema(
-        ("nro_propiedad", _L), ("id_tipo_propiedad", _I), ("desc_tipo_propiedad", _S),
+        ("nro_propiedad", _L), ("id_tipo_propiedad", _L), ("desc_tipo_propiedad", _S),
         ("direccion_propiedad", _S), ("superficie", T.DecimalType(9, 2)), ("valor_arriendo", _L),
     ),
     # Rentals of properties.

@@ -47,3 +47,13 @@ def test_properties(spark):
     rentals = [(1, 7, day, day), (1, 8, dt.date(2026, 1, 1), None), (2, 7, dt.date(2026, 7, 1), None), (3, 9, dt.date(2026, 6, 1), None), (4, 9, day, dt.date(2026, 6, 1))]
     summary = property_reports.rented_property_summary_from(properties, table(spark, "arriendo_propiedad", rentals), day).collect()
     assert {(r["id_tipo_propiedad"], r["arrendadas"], r["libres"], r["nro_propiedad"], r["numrut_cli"]) for r in summary} == {(1, 1, 1, 1, 7), (None, 1, 0, 3, 9), (2, 0, 1, None, None)}
+
+
+def test_reports_read_the_tables(spark, odd):
+    """The declared schemas fit the files, and every type and month is reported."""
+    assert monthly.branch_payroll_summary(spark, odd).count() > 0
+    assert monthly.seller_monthly_pay(spark, odd).count() > 0
+    assert products.product_stock(spark, odd).count() > 0
+    types = property_reports.rent_by_type(spark, odd).count()
+    summary = property_reports.rented_property_summary(spark, odd, "2026-06-30")
+    assert summary.select("id_tipo_propiedad").distinct().count() == types > 1
