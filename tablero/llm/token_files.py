@@ -11,11 +11,15 @@ commits whole even if an executor is lost.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +27,14 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
-from tablero.llm.bpe import read_tokenizer
+from tablero.llm.bpe import byte_letters, read_tokenizer
 from tablero.llm.chunks import ChunkMemory
 
 BLOCK_TOKENS = 1 << 20
+# Latin, Greek and Cyrillic letters lie below: all Unicode versions agree on them.
+_STABLE = "\u0500"
+# Words in each of the two generations that a worker remembers: about 100 MB.
+REMEMBERED = 500_000
 _CHUNKS = re.compile(r"[^ \n]+")
 _SHIFTS = np.arange(0, 8, 2, dtype=np.uint8)
 #: Bytes of each of the four tokens that a control byte stands for.
@@ -51,19 +59,58 @@ def decode_values(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
+class _PrintableWords:
+    """Encodes printable chunks for lower-casing tokenizers that mark the ends of words.
+
+    A NUL stands for the mark, and each chunk ends with a line feed, so that
+    one call encodes many chunks; printable text has neither.
+    """
+
+    def __init__(self, spec: dict):
+        mark = spec["model"]["end_of_word_suffix"]
+        values = {letter: value for value, letter in enumerate(byte_letters())}
+        ranks = {}
+        for piece, i in spec["model"]["vocab"].items():
+            body = piece.removesuffix(mark)
+            ranks[bytes(values[c] for c in body) + b"\0" * (body != piece)] = i
+        self._end = ranks[b"\n"]
+        self._word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self._encoding = tiktoken.Encoding("words", pat_str=r"[^\x00\n ]+\x00|\n", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, chunks: list[str]) -> list[bytes]:
+        marked = self._word.sub("\\g<0>\0", "\n".join([*chunks, ""]).lower())
+        ids = self._encoding.encode_to_numpy(marked).astype("<u4")
+        ends = np.flatnonzero(ids == self._end)
+        flat = ids.tobytes()
+        return [flat[4 * a : 4 * b] for a, b in zip([0, *(ends[:-1] + 1).tolist()], ends.tolist())]
+
+
 class _Words:
-    """The tokenizers library behind a memory of words; for tokenizers that never join text across white space."""
+    """A memory of words before their encoders; for tokenizers that never join text across white space."""
 
     def __init__(self, content: str):
         self._tokenizer = Tokenizer.from_str(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memory = ChunkMemory(self._learn)
+        spec = json.loads(content)
+        special = [re.escape(x["content"]) for x in spec["added_tokens"]]
+        self._special = re.compile("|".join(special) or r"(?!)")
+        self._printable = _PrintableWords(spec) if spec["model"].get("end_of_word_suffix") else None
+        self._memory = ChunkMemory(self._learn, REMEMBERED)
+
+    def _is_plain(self, chunk: str) -> bool:
+        if not chunk.isprintable() or self._special.search(chunk):
+            return False
+        # A capital sigma becomes one of two small ones, which the library doesn't tell apart.
+        return chunk.isascii() or (max(chunk) < _STABLE and "\u03a3" not in chunk and is_normalized("NFC", chunk))
 
     def _learn(self, chunks: set[str]) -> dict[str, bytes]:
-        new = list(chunks)
+        plain = [c for c in chunks if self._is_plain(c)] if self._printable else []
+        found = dict(zip(plain, self._printable.encode(plain))) if plain else {}
+        new = list(chunks - found.keys())
         coded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        return {c: np.array(x.ids, "<u4").tobytes() for c, x in zip(new, coded)}
+        found.update((c, np.array(x.ids, "<u4").tobytes()) for c, x in zip(new, coded))
+        return found
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         for start in range(0, len(texts), 200):

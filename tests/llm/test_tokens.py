@@ -121,6 +121,19 @@ def test_token_files_return_what_was_written(spark, docs, tmp_path):
         start += len(wanted)
 
 
+def test_words_equal_the_library(spark, tmp_path):
+    """Every vocabulary entry, alone and beside others, and letters that change with case or composition."""
+    path = bpe.tokenizer_file("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    pieces = [tokenizer.id_to_token(i).removesuffix("</w>") for i in range(0, 49_000, 7)]
+    odd = ["\u03a3\u039f\u03a3", "e\u0301t\u00e9", "\u0130I", "a\0b", "a\x1cb", "a\u00a0b\tc", "x<|endoftext|>y", "\u4e2d\u6587", "Don't 've's"]
+    texts = [" ".join(pieces), "".join(pieces), "\n".join(odd), *odd]
+    token_files.write_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, f"{tmp_path}/words")
+    for row in token_files.read_tokens(spark, f"{tmp_path}/words").collect():
+        ids = tokenizer.encode(texts[row["doc_id"]], add_special_tokens=False).ids
+        assert np.frombuffer(row["token_bytes"], "<u4").tolist() == [*ids, 2]
+
+
 def test_values_of_every_width():
     values = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     for n in range(len(values) + 1):
