@@ -32,7 +32,7 @@ class ChunkMemory:
     def recall(self, rows: list[list[str]]) -> dict[str, bytes]:
         """A mapping that holds the value of every chunk of ``rows``."""
         wanted = set(chain.from_iterable(rows))
-        new = wanted - self._now.keys()
+        new = wanted.difference(self._now)  # a look at the wanted chunks only, not at all of the memory
         if new and len(self._now) + len(new) > self._size:
             self._before, self._now, new = self._now, {}, wanted
         if new:
