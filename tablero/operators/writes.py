@@ -136,7 +136,17 @@ class TableStore:
         return self.spark.read.parquet(*parts)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as a global view, readable from every session of the application."""
-    df.createOrReplaceGlobalTempView(name)
-    return df.sparkSession.table(f"global_temp.{name}")
+def publish_view(df: DataFrame, name: str, store: TableStore) -> DataFrame:
+    """Store ``df`` and show it under a catalog name, which every session of the catalog reads."""
+    return publish_alias(df.sparkSession, name, store.publish(df, name))
+
+
+def publish_alias(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Show the Parquet table at ``path`` under a catalog name.
+
+    The name reads whatever the folder holds at the time, so that it shows the
+    new rows after the table is replaced.
+    """
+    quoted = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{quoted}`")
+    return spark.table(name)

@@ -266,7 +266,7 @@ def company_tiers_from(asesoria, empresa, as_of=None, divisor: int = 12) -> Data
 def company_tiers(spark, source, as_of=None, divisor: int = 12, view_name: str = "empresas_por_tramo") -> DataFrame:
     """Publish the yearly client tiers as a named view."""
     report = company_tiers_from(read_table(spark, source, "asesoria"), read_table(spark, source, "empresa"), as_of, divisor)
-    return publish_view(report, view_name)
+    return publish_view(report, view_name, TableStore.for_source(spark, source))
 
 
 # --------------------------------------------------------------------------
@@ -280,6 +280,13 @@ class ValidationError(ValueError):
     """Raised when a table fails validation and is not published."""
 
 
+def _travel_bonus() -> Column:
+    travel = F.lit(0)
+    for code, amount in sorted(TRAVEL_BONUS.items(), reverse=True):
+        travel = F.when(F.col("cod_tpcontrato") == code, F.lit(amount)).otherwise(travel)
+    return travel
+
+
 def pay_statement_from(profesional, codes: CodeTable) -> DataFrame:
     """Monthly pay statement per consultant and salary band."""
     rows = codes.describe(profesional, "cod_profesion", "profesion", description="profesion", how="inner")
@@ -287,9 +294,7 @@ def pay_statement_from(profesional, codes: CodeTable) -> DataFrame:
     rows = band_join(rows, "sueldo", codes.bands("tramo_sueldo"), code="_band", rate="_pct", how="inner")
     salary = exact("sueldo")
     rate = F.coalesce(F.col("comision"), F.lit(Decimal("0.000"))).cast("decimal(4,3)")
-    travel = F.lit(0)
-    for code, amount in sorted(TRAVEL_BONUS.items(), reverse=True):
-        travel = F.when(F.col("cod_tpcontrato") == code, F.lit(amount)).otherwise(travel)
+    travel = _travel_bonus()
     commission = salary * rate
     fee = salary * F.col("_pct") / 100
     return rows.select(
@@ -305,6 +310,40 @@ def pay_statement_from(profesional, codes: CodeTable) -> DataFrame:
     )
 
 
+def monthly_allocation_detail_from(asesoria, profesional, codes: CodeTable) -> DataFrame:
+    """Per consultant and month of job end: jobs, fees, and the allowances they earn.
+
+    The contract type's percentage applies to the month's fees, the profession's
+    to the salary; the travel extra depends on the contract type.  A missing
+    code earns no allowance.
+    """
+    done = latest_jobs(asesoria).where("fin_asesoria is not null").withColumn("mes", month_start("fin_asesoria"))
+    months = done.groupBy("id_profesional", "mes").agg(F.count(F.lit(1)).alias("nro_asesorias"), F.sum(_fee_or_zero()).alias("_fees"))
+    people = codes.describe(profesional, "cod_tpcontrato", "tipo_contrato", percentage="_contract")
+    people = codes.describe(people, "cod_profesion", "profesion", description="profesion", percentage="_profession")
+    people = people.select(
+        "id_profesional", consultant_name().alias("nombre"), "profesion", "_contract",
+        _travel_bonus().cast("bigint").alias("monto_movil_extra"),
+        F.coalesce(round_to_long(exact("sueldo") * F.col("_profession") / 100), F.lit(0)).alias("monto_asig_profesion"),
+    )
+    rows = months.join(people, "id_profesional").select(
+        "id_profesional", "mes", "nombre", "profesion", "nro_asesorias",
+        round_to_long("_fees").alias("monto_honorarios"), "monto_movil_extra",
+        F.coalesce(round_to_long(F.col("_fees") * F.col("_contract") / 100), F.lit(0)).alias("monto_asig_tipocont"),
+        "monto_asig_profesion",
+    )
+    total = F.col("monto_movil_extra") + F.col("monto_asig_tipocont") + F.col("monto_asig_profesion")
+    return rows.withColumn("monto_total_asignaciones", total)
+
+
+def monthly_allocation_detail(spark, source) -> DataFrame:
+    """Monthly jobs, fees and allowances of every consultant."""
+    return monthly_allocation_detail_from(
+        read_table(spark, source, "asesoria"), read_table(spark, source, "profesional"),
+        CodeTable(read_table(spark, source, "referencia")),
+    )
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """One row: the number of nulls in every column."""
     return df.agg(*[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in df.columns])
@@ -447,6 +486,30 @@ def job_restatements(spark, source) -> DataFrame:
     return job_restatements_from(read_table(spark, source, "asesoria"))
 
 
+def job_fee_history_from(asesoria) -> DataFrame:
+    """Every job's fee and end date by load time: one row per version, valid from ``desde`` until ``hasta``.
+
+    Of several rows with one load time, the largest fee counts, then the latest
+    end date.  A load that changes neither value adds no version.
+    """
+    rows = asesoria.repartition(*JOB_KEY)  # serves the grouping and both windows
+    loads = rows.groupBy(*JOB_KEY, "registrado_en").agg(F.max(F.struct("honorario", "fin_asesoria")).alias("_now"))
+    job = Window.partitionBy(*JOB_KEY).orderBy("registrado_en")
+    before = F.lag("_now").over(job)
+    changed = loads.withColumn("_new", before.isNull() | ~before.eqNullSafe(F.col("_now"))).where("_new")
+    return changed.select(
+        *JOB_KEY, F.col("registrado_en").alias("desde"), F.lead("registrado_en").over(job).alias("hasta"),
+        "_now.honorario", "_now.fin_asesoria",
+    )
+
+
+def job_fee_history(spark, source, store: TableStore | None = None) -> DataFrame:
+    """Store the history of job fees, replacing an earlier run, and read it back."""
+    store = store or TableStore.for_source(spark, source)
+    name = "historial_honorarios"
+    return store.read(name, store.publish(job_fee_history_from(read_table(spark, source, "asesoria")), name))
+
+
 def company_year_activity_from(asesoria, empresa) -> DataFrame:
     """Per company and year of job end: jobs, distinct consultants and fees."""
     jobs = latest_jobs(asesoria).filter(F.col("fin_asesoria").isNotNull()).withColumn("anio", F.year("fin_asesoria"))

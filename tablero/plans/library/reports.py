@@ -129,7 +129,7 @@ def late_fines(spark, source, as_of=None, view_name: str = "multas_atraso") -> D
         read_table(spark, source, "prestamo"), read_table(spark, source, "ejemplar"),
         CodeTable(read_table(spark, source, "referencia")), as_of,
     )
-    return publish_view(report, view_name)
+    return publish_view(report, view_name, TableStore.for_source(spark, source))
 
 
 def overdue_open_loans_from(prestamo: DataFrame, ejemplar: DataFrame, as_of=None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablero.functions.dates import as_date
@@ -65,3 +65,44 @@ def rented_property_summary_from(properties: DataFrame, rentals: DataFrame, as_o
 def rented_property_summary(spark: SparkSession, source: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Rented and free properties per type on a day, with the rented ones."""
     return rented_property_summary_from(*read_tables(spark, source, "propiedad", "arriendo_propiedad"), as_of)
+
+
+def property_occupancy_by_month_from(
+    properties: DataFrame, rentals: DataFrame, since: dt.date | str = dt.date(2018, 1, 1), as_of: dt.date | str | None = None
+) -> DataFrame:
+    """Per property type and month, the days let out of the days possible.
+
+    Whole months count, from that of ``since`` to that of ``as_of``.  Each rental
+    adds only the days after all earlier ones of its property have ended, so that
+    overlaps count once.  A rental that ends before it starts adds none.
+    """
+    first = F.trunc(F.lit(as_date(since)), "month")
+    last = F.last_day(F.lit(as_date(as_of)))
+    begin, end = F.greatest("fecini_arriendo", first), F.least(F.coalesce("fecter_arriendo", last), last)
+    valid = F.col("fecter_arriendo").isNull() | (F.col("fecter_arriendo") >= F.col("fecini_arriendo"))
+    # At most one row per property and day, however many rentals it has.
+    spans = rentals.where(valid).groupBy("nro_propiedad", begin.alias("_from")).agg(F.max(end).alias("_to")).where("_from <= _to")
+    earlier = Window.partitionBy("nro_propiedad").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("_from", F.greatest("_from", F.date_add(F.max("_to").over(earlier), 1))).where("_from <= _to")
+
+    month = F.expr("interval 1 month")
+    let = spans.join(properties.select("nro_propiedad", "id_tipo_propiedad"), "nro_propiedad").select(
+        "id_tipo_propiedad", "_from", "_to", F.explode(F.sequence(F.trunc("_from", "month"), F.trunc("_to", "month"), month)).alias("mes")
+    )
+    days = F.date_diff(F.least("_to", F.last_day("mes")), F.greatest("_from", "mes")) + 1
+    types = properties.groupBy("id_tipo_propiedad").agg(F.count(F.lit(1)).alias("_n"))
+    every = types.select("id_tipo_propiedad", F.explode(F.sequence(first, last, month)).alias("mes"), "_n", F.lit(0).alias("_days"))
+    found = every.unionByName(let.select("id_tipo_propiedad", "mes", F.lit(0).cast("bigint").alias("_n"), days.alias("_days")))
+    found = found.groupBy("id_tipo_propiedad", "mes").agg(F.sum("_n").alias("propiedades"), F.sum("_days").alias("dias_arrendados"))
+    possible = F.col("propiedades") * F.day(F.last_day("mes"))
+    return found.select(
+        "id_tipo_propiedad", "mes", "propiedades", possible.alias("dias_posibles"), "dias_arrendados",
+        (F.col("dias_arrendados") / possible).alias("ocupacion"),
+    )
+
+
+def property_occupancy_by_month(
+    spark: SparkSession, source: str, since: dt.date | str = dt.date(2018, 1, 1), as_of: dt.date | str | None = None
+) -> DataFrame:
+    """Monthly occupancy of each property type."""
+    return property_occupancy_by_month_from(*read_tables(spark, source, "propiedad", "arriendo_propiedad"), since, as_of)

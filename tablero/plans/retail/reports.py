@@ -260,3 +260,32 @@ def invoice_payment_mix_from(factura: DataFrame) -> DataFrame:
 def invoice_payment_mix(spark, source) -> DataFrame:
     """Yearly invoice mix by payment method."""
     return invoice_payment_mix_from(read_table(spark, source, "factura"))
+
+
+# --------------------------------------------------------------------------
+# customer_invoice_history
+
+
+def customer_invoice_history_from(factura: DataFrame, cliente: DataFrame) -> DataFrame:
+    """Per customer and invoice state: invoices, billed total, first and last date.
+
+    Invoices spell the customer's id in several ways: with or without dots and
+    dash.  Its digits before the check character are compared.  Invoices that
+    match no customer are counted under a null id.
+    """
+    kept = F.regexp_replace("rutcliente", "[^0-9Kk]", "")
+    number = kept.substr(F.lit(1), F.length(kept) - 1).try_cast("bigint")
+    # Summed per number first: a customer with many invoices joins as one row per state.
+    sums = factura.groupBy(number.alias("_number"), "estado").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("total").alias("_total"), F.min("fecha").alias("_first"), F.max("fecha").alias("_last")
+    )
+    known = cliente.select("numrut").distinct()
+    return sums.join(known, F.col("_number") == F.col("numrut"), "left").groupBy("numrut", "estado").agg(
+        F.sum("_n").alias("nro_facturas"), F.coalesce(F.sum("_total"), F.lit(0)).alias("total_facturado"),
+        F.min("_first").alias("primera_fecha"), F.max("_last").alias("ultima_fecha"),
+    )
+
+
+def customer_invoice_history(spark: SparkSession, source: str) -> DataFrame:
+    """Invoices of each customer by state."""
+    return customer_invoice_history_from(read_table(spark, source, "factura"), read_table(spark, source, "cliente"))

@@ -49,6 +49,22 @@ def test_properties(spark):
     assert {(r["id_tipo_propiedad"], r["arrendadas"], r["libres"], r["nro_propiedad"], r["numrut_cli"]) for r in summary} == {(1, 1, 1, 1, 7), (None, 1, 0, 3, 9), (2, 0, 1, None, None)}
 
 
+def test_occupancy_counts_each_day_once(spark):
+    """Against a count of single days, with overlaps, repeats, open ends and a rental that never began."""
+    d = dt.date
+    properties = table(spark, "propiedad", [(i, kind, None, "x", None, 1) for i, kind in ((1, 1), (2, 1), (3, None))])
+    spans = [(1, d(2025, 12, 20), d(2026, 1, 10)), (1, d(2026, 1, 5), d(2026, 1, 7)), (1, d(2026, 1, 5), d(2026, 2, 3)),
+             (2, d(2026, 1, 9), d(2026, 1, 1)), (2, d(2026, 2, 27), None), (9, d(2026, 1, 1), None)]
+    rentals = table(spark, "arriendo_propiedad", [(n, 5, a, b) for n, a, b in spans + spans[:1]])
+    found = property_reports.property_occupancy_by_month_from(properties, rentals, d(2026, 1, 15), d(2026, 3, 2)).collect()
+    kinds, days = {1: 1, 2: 1, 3: None}, set()
+    for n, a, b in spans:
+        days |= {(n, a + dt.timedelta(k)) for k in range(((b or d(2026, 3, 31)) - a).days + 1)}
+    expected = {(k, d(2026, m, 1)): sum(kinds.get(n, 0) == k and (x.year, x.month) == (2026, m) for n, x in days) for k in (1, None) for m in (1, 2, 3)}
+    assert {(r["id_tipo_propiedad"], r["mes"]): r["dias_arrendados"] for r in found} == expected
+    assert {(r["propiedades"], r["dias_posibles"]) for r in found if r["mes"].month == 2} == {(2, 56), (1, 28)}
+
+
 def test_reports_read_the_tables(spark, odd):
     """The declared schemas fit the files, and every type and month is reported."""
     assert monthly.branch_payroll_summary(spark, odd).count() > 0
