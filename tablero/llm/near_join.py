@@ -3,11 +3,12 @@
 MinHash signatures are cut into bands, in a number and width that find a pair
 at the threshold with the wanted recall.  Texts that agree in a band are
 candidates: each band's bucket links its members to its smallest one, and the
-linked components gather everything that may be similar.  Inside a component,
-all pairs are then verified on their full n-gram sets.  A large component is
-dealt into square tiles, so that no task gets it whole, and a tile returns
-counts and a spanning forest instead of pairs.  Texts with the same words are
-joined once, as one text.
+linked components gather everything that may be similar.  Candidates are then
+verified on their full n-gram sets: all pairs of a component, or only the pairs
+that share a bucket where that moves fewer sets, as in a large component that
+hangs together by chance agreements.  Large groups are dealt into square tiles,
+so that no task gets one whole, and a tile returns counts and a spanning forest
+instead of pairs.  Texts with the same words are joined once, as one text.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ RECALL = 0.995
 MOST_HASHES = 128
 # Texts on one side of a tile.
 TILE = 64
+# N-gram sets that a task loads at once, on average.
+TASK_SETS = 1024
 
 
 def choose_bands(similarity: float, recall: float, most: int = MOST_HASHES) -> tuple[int, int]:
@@ -100,12 +103,16 @@ def _similar(sets: list[np.ndarray], similarity: float) -> np.ndarray:
 def _tile_rows(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """Links of the texts in one task: counts per text, and a forest that joins what is linked."""
     out = []
-    for (_, one, other), tile in rows.groupby(["root", "one", "other"], sort=False):
+    for (_, band, one, other), tile in rows.groupby(["team", "band", "one", "other"], sort=False):
         # Rows that share an id may have different texts; one stands for it.
         tile = tile.sort_values("grams").drop_duplicates("rep")
         ids, weights, side = tile["rep"].to_numpy(), tile["copies"].to_numpy(), tile["side"].to_numpy()
         linked = _similar([np.frombuffer(x, np.uint64) for x in tile["grams"]], similarity)
         np.fill_diagonal(linked, False)
+        if band > 0:  # a pair counts in the first bucket that it shares
+            earlier = np.stack(tile["bands"].to_numpy())[:, :band]
+            for values in earlier.T:
+                linked &= values[:, None] != values[None, :]
         left = np.arange(len(ids))
         for i in range(len(ids)):  # union of what is linked, over the whole tile
             near = np.flatnonzero(linked[i] & (side != side[i] if one != other else True))
@@ -118,6 +125,25 @@ def _tile_rows(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
     return pd.concat(out)
 
 
+def _teams(candidates: DataFrame, buckets: DataFrame, shared: DataFrame) -> DataFrame:
+    """The groups in which each text is compared with all others, and in how many ``sides`` each group is dealt.
+
+    A component is one group, with ``band`` -1, unless its buckets move fewer
+    sets.  A group of n texts moves each of them once per side.
+    """
+    sides = lambda size: F.ceil(size / TILE).cast("int")
+    sizes = candidates.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
+    large = sizes.where(F.col("size") > TILE)
+    homes = buckets.join(candidates, F.col("hub") == F.col("node")).join(large, "root")
+    moved = homes.groupBy("root", "size").agg(F.sum(F.col("n") * sides(F.col("n"))).alias("moved"))
+    split = moved.where(F.col("moved") < F.col("size") * sides(F.col("size"))).select("root")
+    whole = candidates.join(sizes.join(split, "root", "left_anti"), "root").select(
+        F.col("node").alias("rep"), F.col("root").alias("team"), F.lit(-1).alias("band"), sides(F.col("size")).alias("sides")
+    )
+    apart = shared.join(candidates.join(split, "root").select(F.col("node").alias("rep")), "rep")
+    return whole.unionByName(apart.select("rep", F.col("bucket").alias("team"), "band", sides(F.col("n")).alias("sides")))
+
+
 def near_duplicates(
     docs: DataFrame,
     *,
@@ -149,24 +175,30 @@ def near_duplicates(
     whole = signed.where("doc is not null and key is not null")
     texts = whole.groupBy("key").agg(F.min("doc").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"))
     texts = texts.checkpoint()
-    members = texts.select("rep", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("rep").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    candidates = components(members.join(buckets, "bucket").select(F.col("rep").alias("a"), F.col("hub").alias("b")))
-
-    # Deal components into tiles: small ones whole, large ones as pairs of sides.
-    sizes = candidates.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("sides"))
-    spots = candidates.join(sizes, "root").join(texts.select("rep", "copies"), F.col("node") == F.col("rep"))
-    spots = spots.withColumn("side", F.pmod(F.xxhash64("rep"), F.col("sides")).cast("int"))
+    members = texts.select("rep", F.posexplode("bands").alias("band", "bucket"))
+    # Buckets with the same members are one; the first band's stands for them.
+    buckets = members.groupBy("band", "bucket").agg(
+        F.min("rep").alias("hub"), F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("rep")).alias("all")
+    ).where("n > 1").groupBy("hub", "n", "all").agg(F.min(F.struct("band", "bucket")).alias("first"))
+    buckets = buckets.select("hub", "n", "first.*").checkpoint()
+    shared = members.join(buckets, ["band", "bucket"])
+    candidates = components(shared.select(F.col("rep").alias("a"), F.col("hub").alias("b"))).checkpoint()
+    teams = _teams(candidates, buckets, shared).checkpoint()
+    sets_moved = teams.agg(F.sum("sides")).first()[0] or 0
+    spots = teams.groupBy("rep").agg(F.collect_list(F.struct("team", "band", "sides")).alias("teams")).join(texts.drop("key"), "rep")
 
     def grams(values: list) -> list:
         hashes, edges = _sets(values, words)
         return [[np.unique(hashes[a:b]).tobytes() for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]]
 
-    named = base.where("doc is not null").join(spots.select("rep", "root", "sides", "side", "copies"), F.col("doc") == F.col("rep"))
+    named = base.where("doc is not null").join(spots, F.col("doc") == F.col("rep"))
     sets = add_columns(named.drop("doc"), "text", [("grams", T.BinaryType())], grams).drop("text")
-    paired = sets.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
-    tiles = paired.select("rep", "root", "side", "copies", "grams", F.least("side", "with").alias("one"), F.greatest("side", "with").alias("other"))
-    task = F.pmod(F.xxhash64("root", "one", "other"), F.lit(16 * n))
+    sets = sets.withColumn("of", F.explode("teams")).select("rep", "copies", "grams", "bands", "of.*")
+    sets = sets.withColumn("bands", F.when(F.col("band") > 0, F.col("bands")))
+    sets = sets.withColumn("side", F.pmod(F.xxhash64("rep"), F.col("sides")).cast("int"))
+    paired = sets.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("sides") - 1))).drop("sides")
+    tiles = paired.withColumns({"one": F.least("side", "with"), "other": F.greatest("side", "with")}).drop("with")
+    task = F.pmod(F.xxhash64("team", "band", "one", "other"), F.lit(max(16 * n, sets_moved // TASK_SETS)))
     done = tiles.groupBy(task.alias("task")).applyInPandas(
         lambda key, part: _tile_rows(part, similarity), "rep long, texts long, docs long, root long"
     ).checkpoint()

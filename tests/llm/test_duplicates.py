@@ -97,6 +97,27 @@ def test_large_group_and_odd_rows(spark):
     assert near_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_shared_template_compares_few_pairs(spark, monkeypatch):
+    """Pages of one template agree by chance and hang together, though few are near duplicates."""
+    draw = random.Random(3)
+    word = lambda: f"w{draw.randrange(10**6)}"
+    template = [word() for _ in range(36)]
+    rows = [(i, " ".join([*template, *(word() for _ in range(28))])) for i in range(3000)]
+    rows += [(i, f"{rows[7][1]} {i}") for i in range(3000, 3020)]
+    sets, tile_rows = spark.sparkContext.accumulator(0), near_join._tile_rows
+
+    def counted(part, *settings):
+        sets.add(len(part))
+        return tile_rows(part, *settings)
+
+    monkeypatch.setattr(near_join, "_tile_rows", counted)
+    found = near_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    copies = {7, *range(3000, 3020)}
+    wanted = {i: (7, 20) if i in copies else (i, 0) for i, _ in rows}
+    assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in found} == wanted
+    assert 0 < sets.value < 2 * len(rows), sets.value
+
+
 def test_bands_reach_the_recall():
     bands, rows = near_join.choose_bands(0.8, 0.995)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.995 and bands * rows <= near_join.MOST_HASHES
