@@ -104,9 +104,8 @@ def _tile_rows(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """Links of the texts in one task: counts per text, and a forest that joins what is linked."""
     out = []
     for (_, band, one, other), tile in rows.groupby(["team", "band", "one", "other"], sort=False):
-        # Rows that share an id may have different texts; one stands for it.
-        tile = tile.sort_values("grams").drop_duplicates("rep")
-        ids, weights, side = tile["rep"].to_numpy(), tile["copies"].to_numpy(), tile["side"].to_numpy()
+        tile = tile.drop_duplicates("key")  # rows repeated with the same id and text
+        ids, weights, side = tile["key"].to_numpy(), tile["copies"].to_numpy(), tile["side"].to_numpy()
         linked = _similar([np.frombuffer(x, np.uint64) for x in tile["grams"]], similarity)
         np.fill_diagonal(linked, False)
         if band > 0:  # a pair counts in the first bucket that it shares
@@ -121,7 +120,7 @@ def _tile_rows(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
                 left[np.isin(left, left[[i, *near]])] = least
         if one != other:
             linked &= side[:, None] != side[None, :]
-        out.append(pd.DataFrame({"rep": ids, "texts": linked.sum(axis=1), "docs": linked @ weights, "root": ids[left]}))
+        out.append(pd.DataFrame({"key": ids, "texts": linked.sum(axis=1), "docs": linked @ weights, "root": ids[left]}))
     return pd.concat(out)
 
 
@@ -138,10 +137,10 @@ def _teams(candidates: DataFrame, buckets: DataFrame, shared: DataFrame) -> Data
     moved = homes.groupBy("root", "size").agg(F.sum(F.col("n") * sides(F.col("n"))).alias("moved"))
     split = moved.where(F.col("moved") < F.col("size") * sides(F.col("size"))).select("root")
     whole = candidates.join(sizes.join(split, "root", "left_anti"), "root").select(
-        F.col("node").alias("rep"), F.col("root").alias("team"), F.lit(-1).alias("band"), sides(F.col("size")).alias("sides")
+        F.col("node").alias("key"), F.col("root").alias("team"), F.lit(-1).alias("band"), sides(F.col("size")).alias("sides")
     )
-    apart = shared.join(candidates.join(split, "root").select(F.col("node").alias("rep")), "rep")
-    return whole.unionByName(apart.select("rep", F.col("bucket").alias("team"), "band", sides(F.col("n")).alias("sides")))
+    apart = shared.join(candidates.join(split, "root").select(F.col("node").alias("key")), "key")
+    return whole.unionByName(apart.select("key", F.col("bucket").alias("team"), "band", sides(F.col("n")).alias("sides")))
 
 
 def near_duplicates(
@@ -162,56 +161,60 @@ def near_duplicates(
     among them, ``n_copies`` the documents with the same words, itself included.
     A text of fewer words than an n-gram is one n-gram.  Texts without words and
     documents without an id are linked with none; the class of the latter is null.
+    Rows that share an id are documents of their own, each linked by its own text.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bands, rows = choose_bands(similarity, recall)
-    base = docs.select(F.col(id_column).alias("doc"), F.col(text).alias("text"))
+    # The hash tells the texts of rows that share an id apart.
+    base = docs.select(F.col(id_column).alias("doc"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
     fields = [("key", T.LongType()), ("bands", T.ArrayType(T.LongType()))]
     signed = add_columns(base, "text", fields, lambda x: _signatures(x, words, bands, rows)).drop("text").checkpoint()
 
     # One text for all documents with the same words.
     whole = signed.where("doc is not null and key is not null")
-    texts = whole.groupBy("key").agg(F.min("doc").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"))
+    texts = whole.groupBy("key").agg(F.min(F.struct("doc", "hash")).alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"))
     texts = texts.checkpoint()
-    members = texts.select("rep", F.posexplode("bands").alias("band", "bucket"))
+    members = texts.select("key", F.posexplode("bands").alias("band", "bucket"))
     # Buckets with the same members are one; the first band's stands for them.
     buckets = members.groupBy("band", "bucket").agg(
-        F.min("rep").alias("hub"), F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("rep")).alias("all")
+        F.min("key").alias("hub"), F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("key")).alias("all")
     ).where("n > 1").groupBy("hub", "n", "all").agg(F.min(F.struct("band", "bucket")).alias("first"))
     buckets = buckets.select("hub", "n", "first.*").checkpoint()
     shared = members.join(buckets, ["band", "bucket"])
-    candidates = components(shared.select(F.col("rep").alias("a"), F.col("hub").alias("b"))).checkpoint()
+    candidates = components(shared.select(F.col("key").alias("a"), F.col("hub").alias("b"))).checkpoint()
     teams = _teams(candidates, buckets, shared).checkpoint()
     sets_moved = teams.agg(F.sum("sides")).first()[0] or 0
-    spots = teams.groupBy("rep").agg(F.collect_list(F.struct("team", "band", "sides")).alias("teams")).join(texts.drop("key"), "rep")
+    spots = teams.groupBy("key").agg(F.collect_list(F.struct("team", "band", "sides")).alias("teams")).join(texts, "key")
 
     def grams(values: list) -> list:
         hashes, edges = _sets(values, words)
         return [[np.unique(hashes[a:b]).tobytes() for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]]
 
-    named = base.where("doc is not null").join(spots, F.col("doc") == F.col("rep"))
-    sets = add_columns(named.drop("doc"), "text", [("grams", T.BinaryType())], grams).drop("text")
-    sets = sets.withColumn("of", F.explode("teams")).select("rep", "copies", "grams", "bands", "of.*")
+    spots = spots.select("key", "copies", "bands", "teams", "rep.*")
+    named = base.where("doc is not null").join(spots, ["doc", "hash"])
+    sets = add_columns(named.drop("doc", "hash"), "text", [("grams", T.BinaryType())], grams).drop("text")
+    sets = sets.withColumn("of", F.explode("teams")).select("key", "copies", "grams", "bands", "of.*")
     sets = sets.withColumn("bands", F.when(F.col("band") > 0, F.col("bands")))
-    sets = sets.withColumn("side", F.pmod(F.xxhash64("rep"), F.col("sides")).cast("int"))
+    sets = sets.withColumn("side", F.pmod(F.xxhash64("key"), F.col("sides")).cast("int"))
     paired = sets.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("sides") - 1))).drop("sides")
     tiles = paired.withColumns({"one": F.least("side", "with"), "other": F.greatest("side", "with")}).drop("with")
     task = F.pmod(F.xxhash64("team", "band", "one", "other"), F.lit(max(16 * n, sets_moved // TASK_SETS)))
     done = tiles.groupBy(task.alias("task")).applyInPandas(
-        lambda key, part: _tile_rows(part, similarity), "rep long, texts long, docs long, root long"
+        lambda key, part: _tile_rows(part, similarity), "key long, texts long, docs long, root long"
     ).checkpoint()
 
-    counts = done.groupBy("rep").agg(F.sum("texts").alias("texts"), F.sum("docs").alias("docs"))
-    classes = components(done.select(F.col("rep").alias("a"), F.col("root").alias("b")))
-    linked = counts.join(classes, F.col("rep") == F.col("node"), "left").select("rep", "texts", "docs", F.coalesce("root", "rep").alias("root"))
-    found = texts.select("key", "rep", "copies").join(linked, "rep", "left")
+    counts = done.groupBy("key").agg(F.sum("texts").alias("texts"), F.sum("docs").alias("docs"))
+    classes = components(done.select(F.col("key").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "key")
+    first = classes.join(texts.select("key", "rep"), "key").groupBy("root").agg(F.min("rep").alias("first"))
+    linked = counts.join(classes.join(first, "root").drop("root"), "key", "left")
+    found = texts.select("key", "rep", "copies").join(linked, "key", "left").withColumn("first", F.coalesce("first", "rep"))
     joined = signed.select("doc", "key").join(found, "key", "left")
     alone = F.col("doc").isNull() | F.col("key").isNull()
     return joined.select(
         F.col("doc").alias(id_column),
-        F.when(alone, F.col("doc")).otherwise(F.coalesce("root", "rep")).alias("class_id"),
+        F.when(alone, F.col("doc")).otherwise(F.col("first.doc")).alias("class_id"),
         F.when(alone, 0).otherwise(F.coalesce("docs", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.when(alone, 0).otherwise(F.coalesce("texts", F.lit(0))).alias("n_similar_texts"),
         F.when(alone, 1).otherwise(F.col("copies")).alias("n_copies"),

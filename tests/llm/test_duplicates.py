@@ -97,6 +97,15 @@ def test_large_group_and_odd_rows(spark):
     assert near_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id(spark):
+    """Each text of an id has links of its own."""
+    draw = random.Random(8)
+    one, other = (" ".join(f"w{draw.randrange(10**6)}" for _ in range(80)) for _ in range(2))
+    rows = [(5, one), (5, other), (5, other), (6, one + " x"), (7, other + " y"), (3, other + " z"), (8, one + " x")]
+    found = near_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["class_id"], r["n_links"]) for r in found) == sorted(classes(rows))
+
+
 def test_shared_template_compares_few_pairs(spark, monkeypatch):
     """Pages of one template agree by chance and hang together, though few are near duplicates."""
     draw = random.Random(3)
