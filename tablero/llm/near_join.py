@@ -143,26 +143,8 @@ def _teams(candidates: DataFrame, buckets: DataFrame, shared: DataFrame) -> Data
     return whole.unionByName(apart.select("key", F.col("bucket").alias("team"), "band", sides(F.col("n")).alias("sides")))
 
 
-def near_duplicates(
-    docs: DataFrame,
-    *,
-    words: int = WORDS,
-    similarity: float = SIMILARITY,
-    recall: float = RECALL,
-    id_column: str = "doc_id",
-    text: str = "text",
-) -> DataFrame:
-    """One row per document: id, ``class_id``, ``n_links``, ``n_similar_texts`` and ``n_copies``.
-
-    Documents are linked if the Jaccard similarity of their n-gram sets is at
-    least ``similarity``.  ``class_id`` is the smallest id that a document is
-    linked with directly or through others, or its own.  ``n_links`` counts the
-    other documents linked directly, ``n_similar_texts`` the different texts
-    among them, ``n_copies`` the documents with the same words, itself included.
-    A text of fewer words than an n-gram is one n-gram.  Texts without words and
-    documents without an id are linked with none; the class of the latter is null.
-    Rows that share an id are documents of their own, each linked by its own text.
-    """
+def _linked(docs: DataFrame, words: int, similarity: float, recall: float, id_column: str, text: str) -> DataFrame:
+    """Each row's id, hash of the text, and links; ``first`` is the id and hash that stand for its class."""
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -210,7 +192,30 @@ def near_duplicates(
     first = classes.join(texts.select("key", "rep"), "key").groupBy("root").agg(F.min("rep").alias("first"))
     linked = counts.join(classes.join(first, "root").drop("root"), "key", "left")
     found = texts.select("key", "rep", "copies").join(linked, "key", "left").withColumn("first", F.coalesce("first", "rep"))
-    joined = signed.select("doc", "key").join(found, "key", "left")
+    return signed.select("doc", "hash", "key").join(found, "key", "left")
+
+
+def near_duplicates(
+    docs: DataFrame,
+    *,
+    words: int = WORDS,
+    similarity: float = SIMILARITY,
+    recall: float = RECALL,
+    id_column: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """One row per document: id, ``class_id``, ``n_links``, ``n_similar_texts`` and ``n_copies``.
+
+    Documents are linked if the Jaccard similarity of their n-gram sets is at
+    least ``similarity``.  ``class_id`` is the smallest id that a document is
+    linked with directly or through others, or its own.  ``n_links`` counts the
+    other documents linked directly, ``n_similar_texts`` the different texts
+    among them, ``n_copies`` the documents with the same words, itself included.
+    A text of fewer words than an n-gram is one n-gram.  Texts without words and
+    documents without an id are linked with none; the class of the latter is null.
+    Rows that share an id are documents of their own, each linked by its own text.
+    """
+    joined = _linked(docs, words, similarity, recall, id_column, text)
     alone = F.col("doc").isNull() | F.col("key").isNull()
     return joined.select(
         F.col("doc").alias(id_column),
@@ -219,3 +224,29 @@ def near_duplicates(
         F.when(alone, 0).otherwise(F.coalesce("texts", F.lit(0))).alias("n_similar_texts"),
         F.when(alone, 1).otherwise(F.col("copies")).alias("n_copies"),
     )
+
+
+def keep_first(
+    docs: DataFrame,
+    *,
+    words: int = WORDS,
+    similarity: float = SIMILARITY,
+    recall: float = RECALL,
+    id_column: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """``docs`` with one row of each class of near duplicates: one with the smallest id.
+
+    Of rows repeated with the same id and text, one stays, also if they have no
+    words.  Rows without an id all stay.
+    """
+    rows = _linked(docs.select(id_column, text), words, similarity, recall, id_column, text).where("doc is not null")
+    other = F.coalesce((F.col("doc") != F.col("first.doc")) | (F.col("hash") != F.col("first.hash")), F.lit(False))
+    found = rows.groupBy("doc", "hash").agg(F.max(other).alias("_other"), F.count(F.lit(1)).alias("_rows"))
+    found = found.where("_other or _rows > 1").select(F.col("doc").alias("_doc"), F.col("hash").alias("_hash"), "_other").checkpoint()
+    same = (docs[id_column] == F.col("_doc")) & (F.xxhash64(docs[text]) == F.col("_hash"))
+    kept = docs.join(found, same, "left_anti")
+    repeated = found.where("not _other")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates([id_column, text]))

@@ -13,6 +13,15 @@ def test_stages_keep_columns_and_take_effect(spark, odd):
     assert sizes[0] > sizes[1] > sizes[2] > sizes[3] >= sizes[4] > 0.5 * sizes[0]
 
 
+def test_one_of_repeated_rows_stays(spark):
+    one, other, third = (" ".join(f"{x}{k}" for k in range(60)) for x in "abc")
+    rows = [(1, one), (1, one), (2, one + " x"), (3, other), (3, other), (3, third), (4, ""), (4, ""), (None, one), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    wanted = [(1, one), (3, other), (3, third), (4, ""), (None, one), (None, one)]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, wanted))
+
+
 def test_run_packs_what_is_left(spark, sf0001):
     pieces = corpus_pipeline.run(spark, sf0001)
     assert 0 < pieces.select("doc_id").distinct().count() < 200
