@@ -2,7 +2,7 @@
 
 Reputation is the share of bad pages among a host's labelled ones.  Most hosts
 have few labels, so each share is shrunk: suffixes (``org``) towards the whole
-table, registered domains (``example.org``) towards their suffix and hosts
+table, registered domains (``example.org``, ``shop.co.uk``) towards their suffix and hosts
 towards their domain.  How strongly follows from the data: each level gets a
 beta prior whose weight is estimated from how much its shares differ beyond
 chance.  A host is blocked when even the lower bound of its posterior is over
@@ -24,6 +24,19 @@ BOUND = 1.645
 ASSUMED = 0.05
 # Least and greatest weight of a prior, in labelled pages.
 _WEIGHTS = (1.0, 10_000.0)
+# Suffixes of two labels under which domains are registered.
+PUBLIC_SUFFIXES = tuple(
+    f"{kind}.{country}"
+    for country, kinds in {
+        "ar": "com edu gob net org", "au": "com edu gov id net org", "br": "com edu gov net org", "cn": "ac com edu gov net org",
+        "co": "com edu gov net org", "es": "com edu gob nom org", "hk": "com edu gov net org", "id": "ac co go or",
+        "il": "ac co gov net org", "in": "ac co gov net org", "jp": "ac co go ne or", "kr": "ac co go ne or",
+        "mx": "com edu gob net org", "my": "com edu gov net org", "nz": "ac co govt net org", "pe": "com edu gob net org",
+        "pl": "com edu gov net org", "sg": "com edu gov net org", "th": "ac co go or", "tr": "com edu gov net org",
+        "tw": "com edu gov net org", "ua": "com edu gov net org", "uk": "ac co gov ltd me net nhs org plc sch", "za": "ac co gov net org",
+    }.items()
+    for kind in kinds.split()
+)
 
 Rule = tuple[str, str, str]  # host, start of the path, verdict
 
@@ -65,14 +78,17 @@ def _prior_weight(units: DataFrame, bad: str, n: str, mean: Column) -> float:
     return min(max(weight, _WEIGHTS[0]), _WEIGHTS[1])
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, public_suffixes: Sequence[str] = PUBLIC_SUFFIXES) -> DataFrame:
     """Posterior ``bad_share`` and ``bad_bound`` of each host.
 
     ``outcomes`` has ``host``, and ``bad``: 1, 0 or null without a label.
+    ``public_suffixes`` are those of two labels; all others have one.
     """
     hosts = outcomes.groupBy("host").agg(F.sum("bad").alias("_bad"), F.count("bad").alias("_n")).fillna(0, ["_bad"])
     bare = F.regexp_replace("host", r":\d*$", "")
-    hosts = hosts.withColumn("_domain", F.substring_index(bare, ".", -2)).withColumn("_suffix", F.substring_index(bare, ".", -1))
+    last = lambda labels: F.substring_index(bare, ".", -labels)
+    longer = last(2).isin(*public_suffixes)
+    hosts = hosts.withColumns({"_domain": F.when(longer, last(3)).otherwise(last(2)), "_suffix": F.when(longer, last(2)).otherwise(last(1))})
     sums = lambda df, key, tag: df.groupBy(*key).agg(F.sum("_bad").alias(f"_bad_{tag}"), F.sum("_n").alias(f"_n_{tag}"))
     domains = sums(hosts, ["_domain", "_suffix"], "d")
     suffixes = domains.groupBy("_suffix").agg(F.sum("_bad_d").alias("_bad_s"), F.sum("_n_d").alias("_n_s"))
@@ -99,6 +115,7 @@ def filter_urls(
     id_column: str = "page_id",
     url: str = "url",
     tolerated: float = TOLERATED,
+    public_suffixes: Sequence[str] = PUBLIC_SUFFIXES,
 ) -> DataFrame:
     """One row per page: id, ``host``, ``path``, ``rule``, ``verdict``, ``bad_share`` and ``bad_bound``.
 
@@ -110,7 +127,7 @@ def filter_urls(
     """
     parsed = pages.select(id_column, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     known = labels.where(F.col(id_column).isNotNull()).groupBy(id_column).agg(F.max("bad").alias("bad"))
-    reputation = host_reputation(parsed.join(known, id_column, "left").select("host", "bad"))
+    reputation = host_reputation(parsed.join(known, id_column, "left").select("host", "bad"), public_suffixes)
     judged = parsed.join(reputation, "host", "left")
     host, path = F.col("host"), F.col("path")
     return judged.select(

@@ -114,6 +114,14 @@ def test_shards_are_even_and_whole(spark, docs):
     assert sharding.assign_shards(table.limit(0)).count() == 0
 
 
+def test_domains_under_a_suffix_of_two_labels(spark):
+    """A host without labels follows its own domain, not all of co.uk."""
+    rows = [(f"h{k % 6}.{name}.co.uk", bad) for name, bad in (("bad", 1), ("good", 0)) for k in range(120)]
+    rows += [("new.bad.co.uk", None), ("new.good.co.uk", None)]
+    found = {r["host"]: r["bad_share"] for r in url_reputation.host_reputation(spark.createDataFrame(rows, "host string, bad int")).collect()}
+    assert found["new.bad.co.uk"] > found["new.good.co.uk"] + 0.1
+
+
 def test_urls(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/de/", "block")]
     urls = {
