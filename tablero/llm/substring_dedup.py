@@ -1,16 +1,13 @@
 """Removes passages that an earlier document already has.
 
-Every word begins a suffix of its document.  Suffixes are dealt into groups by
-their first words: rare first words share groups, and common ones are split
-by their second, third and further words, so that each group fits one task.  A
-group holds the suffix tree below its prefixes, cut at the window length: the
-leaves under one node there begin with the same window.  A node with leaves in
-several documents is a repeat; all but the first document lose it.  Nodes that
-follow each other in a document join to its maximal repeats.
+Every window of words is hashed, and windows with equal hashes are repeats: all
+but the first document lose them.  Windows are dealt into groups by their first
+words: rare first words share groups, and common ones are split by their second,
+third and further words, so that each group fits one task.
 
 Documents are dealt into blocks, by ranges of their ids.  A block sends each of
-its nodes once, however often the passage stands in it, and gets back the nodes
-that an earlier block has.
+its windows once, however often the passage stands in it, and gets back the
+windows that an earlier block has.
 """
 
 from __future__ import annotations
