@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablero.llm import bpe, hamming_index, language_id, line_quality, near_join, packing, sharding, substring_dedup, token_files, url_reputation
+from tablero.llm import bpe, hamming_index, language_id, line_quality, near_join, packing, sharding, source_divergence, substring_dedup, token_files, url_reputation
 from tablero.session import output_root
 
 URL_RULES = [
@@ -91,3 +91,8 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on every page's URL; a page's label is that of the document with its number."""
     labels = read(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), (1 - F.col("quality")).alias("bad"))
     return url_reputation.filter_urls(read(spark, folder, "pages"), labels, URL_RULES)
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return source_divergence.divergence(read(spark, folder, "documents"))
