@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablero.llm import bpe, hamming_index, language_id, line_quality, near_join, packing, sharding, source_divergence, substring_dedup, token_files, url_reputation
+from tablero.llm import bpe, hamming_index, language_id, line_quality, near_join, packing, sharding, source_divergence, substring_dedup, token_files, toxicity, url_reputation
 from tablero.session import output_root
 
 URL_RULES = [
@@ -96,3 +96,11 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
 def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Distances between the sources of each language, and the terms that set each source apart."""
     return source_divergence.divergence(read(spark, folder, "documents"))
+
+
+def judge_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    held = toxicity.held_out(F.col("doc_id"))
+    model = toxicity.train(docs, read(spark, folder, "labels").where(~held))
+    return toxicity.score(docs.select("doc_id", held.alias("held_out"), "text"), model).drop("text")
