@@ -85,6 +85,7 @@ class BytePairCoder:
         self._pairs, self._ranks = pairs[order], order.astype(np.int64)
         self._merged = np.array([vocab[a + b] for a, b in merges], np.int64)
         self._letter_ranks = self._rank(self._letter[:, None], self._letter[None, :])
+        self._known_pairs = dict(zip(self._pairs.tolist(), self._ranks.tolist()))
         self._memory = ChunkMemory(self._learn)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -145,7 +146,7 @@ class BytePairCoder:
         heap = [(int(r), i, ids[i], ids[i + 1]) for i, r in enumerate(first.tolist()) if r != _NONE]
         heapq.heapify(heap)
         left, right = list(range(-1, len(ids) - 1)), [*range(1, len(ids)), -1]
-        known = dict(zip(self._pairs.tolist(), self._ranks.tolist())) if heap else {}
+        known = self._known_pairs
 
         def push(i: int, j: int) -> None:
             if i >= 0 and j >= 0 and (r := known.get(ids[i] * self._size + ids[j])) is not None:

@@ -13,6 +13,7 @@ transition in constant time.
 from __future__ import annotations
 
 import json
+import re
 from collections import deque
 from collections.abc import Iterator
 
@@ -24,13 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tablero.llm.bpe import byte_letters, read_tokenizer
+from tablero.llm.bpe import byte_letters, coder_for, read_tokenizer
 
 SENTENCE_PENALTY = 8
 FORCED_PENALTY = 64
 # Tokens whose cuts are chosen together; what its last sequence holds moves on
 # to the next run, so that only the end of a partition is padded.
 RUN_TOKENS = 1 << 20
+# White space that tiktoken isn't given: its pattern engine gives up on far longer runs.
+_LONG_RUN = re.compile(r"\s{10000}")
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
@@ -38,6 +41,7 @@ class _Tokens:
     """Encoder of a byte-level tokenizer file and the ids that end a sentence."""
 
     def __init__(self, content: str):
+        self._content = content
         spec = json.loads(content)
         values = {letter: value for value, letter in enumerate(byte_letters())}
         special = {x["content"]: x["id"] for x in spec["added_tokens"]}
@@ -48,7 +52,15 @@ class _Tokens:
             self.ends[i] = piece.rstrip()[-1:] in (b".", b"!", b"?") or b"\n" in piece
 
     def ids(self, text: str | None, end_id: int) -> np.ndarray:
-        coded = self._encoding.encode_to_numpy(text, allowed_special="all") if text else ()
+        """Ids of a text and the one that ends it.
+
+        tiktoken fails on very long runs of white space, so texts with such a
+        run go to the slower coder.
+        """
+        if text and _LONG_RUN.search(text):
+            coded = np.frombuffer(coder_for(self._content).encode([text])[0], "<u4")
+        else:
+            coded = self._encoding.encode_to_numpy(text, allowed_special="all") if text else ()
         return np.append(np.asarray(coded, np.uint32), np.uint32(end_id))
 
 

@@ -148,3 +148,20 @@ def test_empty_table(spark, docs, tmp_path):
     assert packing.pack(none, path).count() == 0
     token_files.write_tokens(none, path, f"{tmp_path}/none")
     assert token_files.read_tokens(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_very_long_white_space(spark, tmp_path):
+    """Millions of blanks or line ends in a row are text like any other."""
+    path = bpe.tokenizer_file("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 2_000_000 + "."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2).checkpoint()
+    wanted = {i: library.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts)}
+    assert {r["doc_id"]: len(r["token_ids"]) for r in bpe.encode(docs, path).drop("text").collect()} == {i: len(ids) for i, ids in wanted.items()}
+    pieces = sorted((r["doc_id"], r["start"], r["token_bytes"]) for r in packing.pack(docs, path).collect())
+    packed = {i: np.frombuffer(b"".join(p for k, _, p in pieces if k == i), "<u4").tolist() for i in wanted}
+    assert packed == {i: [*ids, 1] for i, ids in wanted.items()}
+    words = bpe.tokenizer_file("word_bpe_49k.json")
+    token_files.write_tokens(docs, words, f"{tmp_path}/tokens")
+    counts = {r["doc_id"]: r["n_tokens"] for r in token_files.read_tokens(spark, f"{tmp_path}/tokens").collect()}
+    assert counts == {i: 1 + len(Tokenizer.from_file(words).encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
