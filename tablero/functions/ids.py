@@ -17,6 +17,15 @@ def rut_text(number: Column | str, check: Column | str, grouped: bool = True, up
     return F.concat(body, F.lit("-"), dv)
 
 
+def written_rut_number(written: Column | str) -> Column:
+    """Number of a RUT written with or without dots and dash, as ``12.345.678-9`` or ``123456789``.
+
+    The last digit or K is its check character; null if no number stands before it.
+    """
+    kept = F.regexp_replace(_col(written), "[^0-9Kk]", "")
+    return kept.substr(F.lit(1), F.length(kept) - 1).try_cast("bigint")
+
+
 def rut_check_digit(number: Column | str) -> Column:
     """Modulo-11 check character of a RUT number.
 

@@ -17,11 +17,6 @@ def exact(col: Column | str, dtype: str = MONEY) -> Column:
     return _col(col).cast(dtype)
 
 
-def round_half_up(col: Column | str, scale: int = 0) -> Column:
-    """Round half away from zero on an exact decimal value."""
-    return F.round(_col(col), scale)
-
-
 def round_to_long(col: Column | str) -> Column:
     """Round an exact value half away from zero to a whole number."""
     return F.round(_col(col), 0).cast("bigint")
@@ -63,6 +58,12 @@ def peso_text(col: Column | str) -> Column:
     return F.concat(sign, F.lit("$"), group_thousands(F.abs(c)))
 
 
+def decimal_text(col: Column | str, scale: int = 2) -> Column:
+    """``1.234,50``: dots between groups of three digits and a decimal comma, rounded half away from zero; null stays null."""
+    formatted = F.format_number(F.round(_col(col).cast("decimal(38,10)"), scale), scale)
+    return F.translate(formatted, ",.", ".,")
+
+
 def digit_count(col: Column | str) -> Column:
     """Number of decimal digits of the integer part of the absolute value."""
     return F.length(F.abs(_col(col).cast("decimal(38,0)")).cast("string"))

@@ -1,9 +1,9 @@
 """Lookups into the shared code table (``referencia``).
 
 The code table holds one row per (dominio, codigo): code lists with a
-description, an optional percentage and, for band domains, inclusive
-bounds.  It is small and does not grow with the business tables, so joins
-against it are broadcast once its size has been checked.
+description, an optional percentage and, for band domains, inclusive bounds.
+Joins against it carry no hint: Spark knows the size of its file and broadcasts
+it while it is small.
 """
 
 from __future__ import annotations
@@ -11,41 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest code table that is broadcast to every task.
-MAX_BROADCAST_CODES = 100_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger table is joined
-    without a hint, so Spark's own size-based planning decides.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 class CodeTable:
-    """The code table, size-checked once, with lookup helpers."""
+    """The code table with lookup helpers."""
 
-    def __init__(self, referencia: DataFrame, max_rows: int = MAX_BROADCAST_CODES):
+    def __init__(self, referencia: DataFrame):
         self._df = referencia
-        self._broadcast = referencia.limit(max_rows + 1).count() <= max_rows
-
-    def _small(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self._broadcast else df
 
     def domain(self, dominio: str) -> DataFrame:
         """Rows of one domain with the description trimmed."""
-        rows = self._df.filter(F.col("dominio") == F.lit(dominio)).select(
+        return self._df.filter(F.col("dominio") == F.lit(dominio)).select(
             "codigo",
             F.trim("descripcion").alias("descripcion"),
             "porcentaje",
             "limite_inferior",
             "limite_superior",
         )
-        return self._small(rows)
 
     def describe(
         self,

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablero.functions.dates import in_range
+
 # Natural key of a consulting job.
 JOB_KEY = ("id_profesional", "cod_empresa", "inicio_asesoria")
 
@@ -26,6 +30,16 @@ def latest_jobs(asesoria: DataFrame) -> DataFrame:
     )
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeats once; nulls in the same column compare equal."""
-    return df.dropDuplicates()
+def latest_jobs_ending_in(asesoria: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """The latest version of each job that ends in [start, end).
+
+    Only jobs with some row in the period can end there, so their keys are read
+    first, with a filter that skips most of the table.  All rows of these jobs
+    are then compared: a job that was restated into another period is left out,
+    and one restated into this period counts.  Both steps are dealt by the job
+    key, so the rows are shuffled once at most, and those of other jobs can be
+    dropped before.
+    """
+    touched = asesoria.where(in_range("fin_asesoria", start, end)).select(*JOB_KEY)
+    jobs = latest_jobs(asesoria.join(touched, list(JOB_KEY), "left_semi"))
+    return jobs.where(in_range("fin_asesoria", start, end))

@@ -41,12 +41,6 @@ def job_problems(asesoria: DataFrame, profesional: DataFrame, empresa: DataFrame
     return tagged.select(*JOB_COLUMNS, reason.alias("motivo"))
 
 
-def ingest_consulting_jobs_from(asesoria, profesional, empresa) -> tuple[DataFrame, DataFrame]:
-    """(clean jobs, quarantined winners with their reason)."""
-    tagged = job_problems(asesoria, profesional, empresa)
-    return tagged.filter(F.col("motivo").isNull()).select(*JOB_COLUMNS), tagged.filter(F.col("motivo").isNotNull())
-
-
 CLEAN_JOBS = "asesoria_limpia"
 
 
@@ -85,26 +79,28 @@ def surrogate_keys(clean: DataFrame, start: int = 1, step: int = 1, stored_max:
 
 def surrogate_key_jobs(spark, source, start: int = 1, step: int = 1, stored_max: int | None = None,
                        store: TableStore | None = None) -> DataFrame:
-    """Key the clean jobs and store them as a new version of the keyed job table.
+    """Load the jobs, give those without a key the next ones, and return all clean jobs with their keys.
 
-    A version is labelled by its parameters and its source's files; while
-    neither changes, the committed version is returned.
+    The keyed job table only grows: each load appends the jobs that have no key
+    yet, numbered on from the last stored key, and a key once given stays with
+    its job.  Jobs restated since show their new values.  ``stored_max`` is the
+    last key of an earlier table that this one continues; each choice of
+    parameters has a table of its own.
     """
     store = store or TableStore.for_source(spark, source)
-    version = source_version(spark, source, "asesoria")
-    label = f"load-{start}-{step}-{'none' if stored_max is None else stored_max}-{version}"
-    done = store.committed_path(KEYED_JOBS, label)
-    if done is None:
-        clean = ingest_consulting_jobs(spark, source, store)
-        done = store.publish(surrogate_keys(clean, start, step, stored_max), KEYED_JOBS, label=label)
-    return store.read(KEYED_JOBS, done)
-
-
-def stored_key_max(store: TableStore) -> int | None:
-    """Largest key already stored in the keyed job table, or None."""
-    if not store.current_parts(KEYED_JOBS):
-        return None
-    return store.read(KEYED_JOBS).agg(F.max("id_asesoria")).first()[0]
+    clean = ingest_consulting_jobs(spark, source, store)
+    table = f"{KEYED_JOBS}/{start}-{step}-{'none' if stored_max is None else stored_max}"
+    version = source_version(spark, source, "asesoria", "profesional", "empresa")
+    if store.committed_path(table, version) is None:
+        new, last = clean, stored_max
+        if store.current_parts(table):
+            stored = store.read(table)
+            new = clean.join(stored.select(*JOB_KEY), list(JOB_KEY), "left_anti")
+            found = stored.agg((F.max if step > 0 else F.min)("id_asesoria")).first()[0]
+            last = stored_max if found is None else found
+        store.append(surrogate_keys(new, start, step, last), table, label=version)
+    keys = store.read(table).select("id_asesoria", *JOB_KEY)
+    return clean.join(keys, list(JOB_KEY)).select("id_asesoria", *JOB_KEY, "fin_asesoria", "honorario")
 
 
 # --------------------------------------------------------------------------
@@ -158,7 +154,7 @@ def supervisor_edges(profesional: DataFrame) -> DataFrame:
     return edges.select("id_profesional", "parent")
 
 
-def supervision_chain_from(profesional: DataFrame, max_rounds: int = 64) -> DataFrame:
+def supervision_chain_from(profesional: DataFrame) -> DataFrame:
     """Top of each consultant's chain, levels above it, and whether the chain loops.
 
     Pointer doubling: every round joins each row's current ancestor to that
@@ -182,17 +178,16 @@ def supervision_chain_from(profesional: DataFrame, max_rounds: int = 64) -> Data
         "id_profesional", "anc", "dist", (F.col("done") | F.col("_root")).alias("done")
     ).checkpoint()
     finished = state.filter("done").count()
-    for _ in range(max_rounds):
+    while True:
         hop = state.select(
             F.col("id_profesional").alias("anc"), F.col("anc").alias("_anc2"),
             F.col("dist").alias("_d2"), F.col("done").alias("_done2"),
         )
-        nxt = state.join(hop, "anc", "left").select(
-            "id_profesional",
-            F.when(F.col("done"), F.col("anc")).otherwise(F.col("_anc2")).alias("anc"),
-            F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("_d2")).alias("dist"),
-            (F.col("done") | F.col("_done2")).alias("done"),
-        ).checkpoint()
+        # Finished rows stay as they are: most of them share a few ancestors.
+        moved = state.where("not done").join(hop, "anc", "left").select(
+            "id_profesional", F.col("_anc2").alias("anc"), (F.col("dist") + F.col("_d2")).alias("dist"), F.col("_done2").alias("done")
+        )
+        nxt = state.where("done").unionByName(moved).checkpoint()
         now = nxt.filter("done").count()
         state = nxt
         if now == finished:

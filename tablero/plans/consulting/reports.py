@@ -14,13 +14,13 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablero.functions.dates import as_date, in_range, month_bounds, month_start, whole_years, year_bounds
+from tablero.functions.dates import as_date, month_bounds, month_start, shift_months, whole_years, year_bounds
 from tablero.functions.ids import rut_text
 from tablero.functions.numbers import exact, ratio_round, ratio_round_to_long, round_to_long
 from tablero.functions.text import capitalize_words, join_words
 from tablero.operators.bands import band_join
 from tablero.operators.codes import CodeTable
-from tablero.operators.dedup import JOB_KEY, latest_jobs
+from tablero.operators.dedup import JOB_KEY, latest_jobs, latest_jobs_ending_in
 from tablero.operators.writes import TableStore, publish_view
 from tablero.sources.tables import read_table, source_version
 
@@ -95,11 +95,6 @@ def cross_sector_consultants(spark, source, as_of=None) -> DataFrame:
 # monthly_fees
 
 
-def jobs_ending_in(jobs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Jobs whose end date lies in [start, end)."""
-    return jobs.filter(in_range("fin_asesoria", start, end))
-
-
 def fee_summary(jobs: DataFrame, keys: list[str]) -> DataFrame:
     """Count of jobs and exact sum, count, min and max of non-null fees per key."""
     return jobs.groupBy(*keys).agg(
@@ -115,7 +110,7 @@ def monthly_fees_from(asesoria, profesional, codes: CodeTable, as_of=None, month
     """Per consultant, jobs that ended in ``month`` of the previous year, with rounded fee statistics."""
     as_of = as_date(as_of)
     start, end = month_bounds(as_of.year - 1, month)
-    summary = fee_summary(jobs_ending_in(latest_jobs(asesoria), start, end), ["id_profesional"])
+    summary = fee_summary(latest_jobs_ending_in(asesoria, start, end), ["id_profesional"])
     people = codes.describe(profesional, "cod_profesion", "profesion", description="profesion", how="inner")
     people = codes.describe(people, "cod_comuna", "comuna", description="comuna")
     people = people.select("id_profesional", consultant_name().alias("nombre"), "profesion", "comuna")
@@ -149,7 +144,7 @@ def monthly_fees(spark, source, as_of=None, month: int = 4, store: TableStore |
 def month_fee_totals(asesoria: DataFrame, as_of: dt.date, month: int) -> DataFrame:
     """Per consultant with a job ending in ``month`` of the previous year: fee sum, null as 0."""
     start, end = month_bounds(as_of.year - 1, month)
-    jobs = jobs_ending_in(latest_jobs(asesoria), start, end)
+    jobs = latest_jobs_ending_in(asesoria, start, end)
     return jobs.groupBy("id_profesional").agg(F.sum(_fee_or_zero()).alias("_fees"))
 
 
@@ -229,7 +224,7 @@ def company_tiers_from(asesoria, empresa, as_of=None, divisor: int = 12) -> Data
     """Client companies with jobs ended last year: tier, tax refund and promotion."""
     as_of = as_date(as_of)
     start, end = year_bounds(as_of.year - 1)
-    n = jobs_ending_in(latest_jobs(asesoria), start, end).groupBy("cod_empresa").agg(
+    n = latest_jobs_ending_in(asesoria, start, end).groupBy("cod_empresa").agg(
         F.count(F.lit(1)).alias("n_asesorias")
     )
     rows = empresa.join(n, "cod_empresa", "inner")
@@ -510,6 +505,36 @@ def job_fee_history(spark, source, store: TableStore | None = None) -> DataFrame
     return store.read(name, store.publish(job_fee_history_from(read_table(spark, source, "asesoria")), name))
 
 
+def fee_revisions_by_closing_from(asesoria, since: dt.date | str = dt.date(2018, 1, 1), as_of=None) -> DataFrame:
+    """Jobs and fees of each month as known at each monthly closing since then, and the change from the closing before.
+
+    A version of a job counts from the closing after its load until the one
+    after it was replaced.  Each version therefore adds to one closing and takes
+    away from another; running totals of these few sums give every closing.
+    """
+    since, as_of = as_date(since), as_date(as_of)
+    first, end = since.replace(day=1), as_of + dt.timedelta(days=1)
+    last = shift_months(end, -1)  # month of the last closing on or before the run date
+    versions = job_fee_history_from(asesoria).where(F.col("fin_asesoria") >= F.lit(first)).withColumn("mes", month_start("fin_asesoria"))
+    steps = F.array(F.struct(month_start("desde").alias("cierre"), F.lit(1).alias("sign")), F.struct(month_start("hasta").alias("cierre"), F.lit(-1).alias("sign")))
+    steps = versions.select("mes", _fee_or_zero().alias("fee"), F.inline(steps)).where("cierre is not null")
+    # What is known before a month begins shows at its own closing first.
+    steps = steps.groupBy("mes", F.greatest("mes", "cierre").alias("cierre")).agg(F.sum("sign").alias("n"), F.sum(F.col("fee") * F.col("sign")).alias("fees"))
+    months = lambda start: F.explode(F.sequence(start, F.lit(last), F.expr("interval 1 month")))
+    grid = asesoria.sparkSession.range(1 if first <= last else 0).select(months(F.lit(first)).alias("mes")).select("mes", months(F.col("mes")).alias("cierre"))
+    known = Window.partitionBy("mes").orderBy("cierre")
+    total = lambda name: F.coalesce(F.sum(name).over(known), F.lit(0))
+    rows = grid.join(steps, ["mes", "cierre"], "left").select(
+        "mes", F.last_day("cierre").alias("cierre"), total("n").cast("bigint").alias("nro_asesorias"), _money2(F.round(total("fees"), 2)).alias("monto")
+    )
+    return rows.withColumn("cambio", _money2(F.col("monto") - F.lag("monto").over(known)))
+
+
+def fee_revisions_by_closing(spark, source, since: dt.date | str = dt.date(2018, 1, 1), as_of=None) -> DataFrame:
+    """How each month's fees changed from closing to closing."""
+    return fee_revisions_by_closing_from(read_table(spark, source, "asesoria"), since, as_of)
+
+
 def company_year_activity_from(asesoria, empresa) -> DataFrame:
     """Per company and year of job end: jobs, distinct consultants and fees."""
     jobs = latest_jobs(asesoria).filter(F.col("fin_asesoria").isNotNull()).withColumn("anio", F.year("fin_asesoria"))
@@ -581,27 +606,45 @@ def company_name_search(spark, source, word: str = "BANCO") -> DataFrame:
     return company_name_search_from(read_table(spark, source, "empresa"), word)
 
 
+SECTOR_CHANGES = "empresa_cambios_sector"
+
+
+def sector_after(changes: list[tuple[int, int, int]]) -> Column:
+    """``cod_sector`` after changes (first code, last code, new sector), of which the last counts."""
+    new = F.col("cod_sector")
+    if changes:
+        cases = [(F.col("cod_empresa").between(lo, hi), F.lit(sector)) for lo, hi, sector in reversed(changes)]
+        first = F.when(*cases[0])
+        for case in cases[1:]:
+            first = first.when(*case)
+        new = first.otherwise(new)
+    return new.cast("int")
+
+
 def updated_companies(empresa, lo: int, hi: int, sector: int) -> DataFrame:
     """The company table with ``cod_sector`` set for codes in [lo, hi]."""
-    hit = F.col("cod_empresa").between(lo, hi)
-    new = F.when(hit, F.lit(sector)).otherwise(F.col("cod_sector")).cast("int")
-    return empresa.select(*[new.alias(c) if c == "cod_sector" else F.col(c) for c in empresa.columns])
+    return empresa.withColumn("cod_sector", sector_after([(lo, hi, sector)]))
 
 
 def update_company_sector(spark, source, lo: int = 1, hi: int = 50, sector: int = 1,
                           store: TableStore | None = None) -> DataFrame:
     """Write a new version of the company table with the sector set in a code range.
 
-    The update starts from the current version, or from the source when its
-    files have changed since.  Repeating the last update returns its result.
+    Every change is kept in a table of its own.  A version is the source with
+    all changes made so far, in their order, so earlier changes also hold after
+    the source brings new companies or other values.  Repeating the last change
+    returns its result.
     """
     store = store or TableStore.for_source(spark, source)
-    version = source_version(spark, source, "empresa")
-    label = f"sector-{lo}-{hi}-{sector}-{version}"
-    earlier = [(x, path) for x, path in store.labelled_versions("empresa") if x.endswith(version)]
-    path = earlier.pop()[1] if earlier and earlier[-1][0] == label else None
-    base = store.read("empresa", earlier[-1][1]) if earlier else read_table(spark, source, "empresa")
-    path = path or store.publish(updated_companies(base, lo, hi, sector), "empresa", label=label)
-    new = store.read("empresa", path).select("cod_empresa", "cod_sector")
-    old = base.select("cod_empresa", F.col("cod_sector").alias("cod_sector_anterior"))
-    return old.join(new, "cod_empresa", "inner").select("cod_empresa", "cod_sector_anterior", "cod_sector")
+    changes: list[tuple[int, int, int]] = []
+    if store.current_parts(SECTOR_CHANGES):
+        changes = [(r["desde"], r["hasta"], r["cod_sector"]) for r in store.read(SECTOR_CHANGES).orderBy("orden").collect()]
+    if changes[-1:] != [(lo, hi, sector)]:
+        changes.append((lo, hi, sector))
+        row = spark.createDataFrame([(len(changes), lo, hi, sector)], "orden int, desde bigint, hasta bigint, cod_sector int")
+        store.append(row.coalesce(1), SECTOR_CHANGES)
+    companies = read_table(spark, source, "empresa")
+    label = f"sector-{len(changes)}-{source_version(spark, source, 'empresa')}"
+    if store.committed_path("empresa", label) is None:
+        store.publish(companies.withColumn("cod_sector", sector_after(changes)), "empresa", label=label)
+    return companies.select("cod_empresa", sector_after(changes[:-1]).alias("cod_sector_anterior"), sector_after(changes).alias("cod_sector"))

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablero.functions.numbers import decimal_text
 from tablero.sources.tables import read_table
 
 
@@ -25,6 +26,7 @@ def product_stock_from(products: DataFrame, dollar: int = 950, low: int = 10, hi
         "codproducto",
         F.trim("descripcion").alias("descripcion"),
         F.col("valorcompradolar").alias("costo_dolar"),
+        F.concat(F.lit("US$"), decimal_text("valorcompradolar")).alias("costo_dolar_txt"),
         F.round(F.col("valorcompradolar") * dollar).cast("bigint").alias("costo_pesos"),
         "vunitario",
         "totalstock",

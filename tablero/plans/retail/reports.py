@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablero.functions.dates import as_date, in_range, spanish_day_month, whole_years, year_bounds
-from tablero.functions.ids import rut_text
+from tablero.functions.ids import rut_text, written_rut_number
 from tablero.functions.numbers import exact, group_thousands, peso_text, ratio_round_to_long, round_to_long
 from tablero.functions.text import NO_EMAIL, capitalize_words, email_domain
 from tablero.operators.codes import CodeTable
@@ -273,10 +273,8 @@ def customer_invoice_history_from(factura: DataFrame, cliente: DataFrame) -> Dat
     dash.  Its digits before the check character are compared.  Invoices that
     match no customer are counted under a null id.
     """
-    kept = F.regexp_replace("rutcliente", "[^0-9Kk]", "")
-    number = kept.substr(F.lit(1), F.length(kept) - 1).try_cast("bigint")
     # Summed per number first: a customer with many invoices joins as one row per state.
-    sums = factura.groupBy(number.alias("_number"), "estado").agg(
+    sums = factura.groupBy(written_rut_number("rutcliente").alias("_number"), "estado").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("total").alias("_total"), F.min("fecha").alias("_first"), F.max("fecha").alias("_last")
     )
     known = cliente.select("numrut").distinct()

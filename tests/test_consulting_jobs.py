@@ -4,12 +4,14 @@ import datetime as dt
 import math
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from tablero.operators.dedup import latest_jobs
+from tablero.operators.dedup import latest_jobs, latest_jobs_ending_in
+from tablero.operators.writes import TableStore
 from tablero.plans.consulting import loads
 from tablero.plans.consulting import reports as consulting
-from tablero.sources.tables import SCHEMAS
+from tablero.sources.tables import SCHEMAS, read_table
 
 
 def test_approx_distinct_within_five_percent(spark, sf001):
@@ -107,8 +109,6 @@ def test_surrogate_keys_ignore_partitioning(spark):
 
 
 def test_salary_adjustment_is_idempotent(spark, sf001, tmp_path):
-    from tablero.operators.writes import TableStore
-
     store = TableStore(spark, str(tmp_path / "store"))
     first = {r.id_profesional: r.sueldo_nuevo for r in consulting.salary_adjustment(spark, sf001, store=store).collect()}
     second = {r.id_profesional: r.sueldo_nuevo for r in consulting.salary_adjustment(spark, sf001, store=store).collect()}
@@ -117,22 +117,63 @@ def test_salary_adjustment_is_idempotent(spark, sf001, tmp_path):
 
 
 def test_pay_statement_refuses_nulls(spark, tmp_path):
-    import pytest
-
-    from tablero.operators.codes import CodeTable
-
-    codes = spark.createDataFrame(
-        [("profesion", 1, "X ", None, None, None), ("isapre", 1, "Y", None, None, None),
-         ("tramo_sueldo", 1, "R", Decimal("5.00"), 0, 10)],
-        SCHEMAS["referencia"],
-    )
-    people = spark.createDataFrame(
-        [(1, 11, None, "a", "b", "c", None, 1, 1, None, 5, None, 1, 1, 1, None)], SCHEMAS["profesional"]
-    )
-    statement = consulting.pay_statement_from(people, CodeTable(codes))
-    counts = consulting.null_counts(statement).first().asDict()
-    assert counts["rut"] == 1
-    with pytest.raises(consulting.ValidationError):
-        bad = {c: n for c, n in counts.items() if n}
-        if bad:
-            raise consulting.ValidationError(str(bad))
+    """A consultant without a check character, made up for the test, keeps the statement from being stored."""
+    code = [("profesion", 1, "X ", None, None, None), ("isapre", 1, "Y", None, None, None), ("tramo_sueldo", 1, "R", Decimal("5.00"), 0, 10)]
+    person = lambda check: (1, 11, check, "a", "b", "c", None, 1, 1, None, 5, None, 1, 1, 1, None)
+    for name, check in (("bad", None), ("good", "K")):
+        spark.createDataFrame(code, SCHEMAS["referencia"]).write.parquet(f"{tmp_path}/{name}/referencia.parquet")
+        spark.createDataFrame([person(check)], SCHEMAS["profesional"]).write.parquet(f"{tmp_path}/{name}/profesional.parquet")
+    store = TableStore(spark, f"{tmp_path}/store")
+    with pytest.raises(consulting.ValidationError, match="rut"):
+        consulting.pay_statement(spark, f"{tmp_path}/bad", store)
+    assert not store.versions("liquidacion")
+    assert consulting.pay_statement(spark, f"{tmp_path}/good", store).count() == 1
+
+
+def test_only_touched_jobs_are_compared(spark, tmp_path):
+    """Jobs restated into and out of the period, made up for the test; the period's filter reaches the files."""
+    day, load = dt.date, lambda d: dt.datetime(2025, 6, d)
+    rows = [
+        (1, 1, Decimal(5), day(2025, 1, 1), day(2025, 3, 9), load(1)), (1, 1, Decimal(6), day(2025, 1, 1), day(2025, 4, 9), load(2)),
+        (2, 1, Decimal(7), day(2025, 1, 1), day(2025, 4, 9), load(1)), (2, 1, Decimal(8), day(2025, 1, 1), day(2025, 3, 9), load(2)),
+        (3, 1, Decimal(9), day(2025, 1, 1), day(2025, 3, 31), load(1)), (4, 1, Decimal(9), day(2025, 1, 1), None, load(1)),
+        (5, 1, Decimal(9), day(2025, 1, 1), day(2025, 3, 1), load(1)), (5, 1, Decimal(9), day(2025, 1, 1), None, load(3)),
+    ]
+    spark.createDataFrame(rows, SCHEMAS["asesoria"]).write.parquet(f"{tmp_path}/asesoria.parquet")
+    jobs = read_table(spark, str(tmp_path), "asesoria")
+    found = latest_jobs_ending_in(jobs, day(2025, 3, 1), day(2025, 4, 1))
+    assert {(r.id_profesional, int(r.honorario)) for r in found.collect()} == {(2, 8), (3, 9)}
+    plan = found._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(fin_asesoria,2025" in plan  # among the filters that the scan applies
+
+
+def test_keys_stay_and_go_on(spark, sf0001, tmp_path):
+    """A second load keeps all keys, numbers only new jobs, and notices changed consultants."""
+    source, store = f"{tmp_path}/source", TableStore(spark, f"{tmp_path}/store")
+    jobs, people = read_table(spark, sf0001, "asesoria"), read_table(spark, sf0001, "profesional")
+    read_table(spark, sf0001, "empresa").write.parquet(f"{source}/empresa.parquet")
+    jobs.where("id_profesional % 3 > 0").write.parquet(f"{source}/asesoria.parquet")
+    people.where("id_profesional % 5 > 0").write.parquet(f"{source}/profesional.parquet")
+    key = lambda r: (r.id_profesional, r.cod_empresa, r.inicio_asesoria)
+    load = lambda: {key(r): r.id_asesoria for r in loads.surrogate_key_jobs(spark, source, start=10, step=5, store=store).collect()}
+    first = load()
+    assert sorted(first.values()) == list(range(10, 10 + 5 * len(first), 5)) and load() == first
+    jobs.where("id_profesional % 3 = 0").write.mode("append").parquet(f"{source}/asesoria.parquet")
+    second = load()
+    people.where("id_profesional % 5 = 0").write.mode("append").parquet(f"{source}/profesional.parquet")
+    third = load()
+    assert len(first) < len(second) < len(third) and first.items() <= second.items() <= third.items()
+    assert sorted(third.values()) == list(range(10, 10 + 5 * len(third), 5))
+
+
+def test_changes_outlive_their_source(spark, sf0001, tmp_path):
+    """Sectors set by hand also hold for companies that arrive later."""
+    source, store = f"{tmp_path}/source", TableStore(spark, f"{tmp_path}/store")
+    companies = read_table(spark, sf0001, "empresa")
+    companies.where("cod_empresa <= 2").write.parquet(f"{source}/empresa.parquet")
+    consulting.update_company_sector(spark, source, 1, 3, 4, store)
+    companies.where("cod_empresa > 2").write.mode("append").parquet(f"{source}/empresa.parquet")
+    rows = consulting.update_company_sector(spark, source, 2, 2, 1, store).where("cod_empresa <= 3").orderBy("cod_empresa").collect()
+    assert [(r.cod_sector_anterior, r.cod_sector) for r in rows] == [(4, 4), (4, 1), (4, 4)]
+    stored = store.read("empresa", store.versions("empresa")[-1])
+    assert stored.count() == companies.count() and stored.columns == companies.columns

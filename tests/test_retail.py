@@ -1,19 +1,23 @@
 import pytest
 
 from tablero.plans import available_sql, result_sql
-from tablero.plans.retail import reports
+from tablero.plans.retail import receivables, reports
 from tests.oracle import assert_same_rows
 
 SQL_BACKED = available_sql("retail")
 
 
+def _job(name):
+    return getattr(reports, name, None) or getattr(receivables, name)
+
+
 @pytest.mark.parametrize("name", SQL_BACKED)
 def test_matches_result_sql(spark, sf001, duck001, name):
-    df = getattr(reports, name)(spark, sf001)
+    df = _job(name)(spark, sf001)
     assert_same_rows(df, duck001, result_sql("retail", name))
 
 
 @pytest.mark.parametrize("name", SQL_BACKED)
 def test_odd_tables(spark, odd, duck_odd, name):
-    df = getattr(reports, name)(spark, odd)
+    df = _job(name)(spark, odd)
     assert_same_rows(df, duck_odd, result_sql("retail", name))

@@ -1,33 +1,48 @@
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from tablero.operators.writes import TableStore
 from tablero.plans import batch
 from tablero.plans.library import risk
-from tablero.sources.tables import read_table
-
-
-def test_risk_beats_base_rate_on_held_out_loans(spark, sf001):
-    loans = read_table(spark, sf001, "prestamo").dropDuplicates().filter(F.col("fecha_entrega").isNotNull())
-    cut = dt.date(2024, 1, 1)
-    train_rows = loans.filter(F.col("fecha_inicio") < F.lit(cut))
-    held_out = loans.filter(F.col("fecha_inicio") >= F.lit(cut))
-    base, tables = risk.train(train_rows)
-    model_loss = risk.log_loss(risk.score(held_out, base, tables))
-    p = base.first()["p"]
-    flat = held_out.withColumn("prob_atraso", F.lit(p))
-    base_loss = risk.log_loss(flat)
-    assert model_loss <= base_loss + 0.01, (model_loss, base_loss)
+from tablero.sources.tables import SCHEMAS, read_table
+
+
+def test_risk_learns_what_matters(spark):
+    """Made-up loans: one staff member's come back late; the other columns say nothing."""
+    draw = random.Random(1)
+    day = dt.date(2024, 1, 1)
+    rows = []
+    for k in range(4000):
+        staff, start = draw.choice([100, 110, 120]), day + dt.timedelta(draw.randrange(300))
+        late = draw.random() < (0.7 if staff == 110 else 0.2)
+        back = None if late and k % 9 == 0 else start + dt.timedelta(20 if late else 5)
+        rows.append((k, draw.randrange(500), 1, staff, k, draw.randrange(9), start, start + dt.timedelta(14), back))
+    loans = spark.createDataFrame(rows, SCHEMAS["prestamo"])
+    base, tables = risk.train(loans.where("prestamoid < 3000"))
+    held_out = loans.where("prestamoid >= 3000")
+    flat = risk.log_loss(held_out.withColumn("prob_atraso", F.lit(base.first()["p"])))
+    assert risk.log_loss(risk.score(held_out, base, tables)) < flat - 0.08
+
+
+def test_risk_ignores_chance(spark, sf001):
+    """Where nothing tells late loans apart, the score stays at the base rate."""
+    loans = read_table(spark, sf001, "prestamo").dropDuplicates(["prestamoid"]).where("fecha_termino < '2026-06-30'")
+    cut = F.lit(dt.date(2024, 1, 1))
+    base, tables = risk.train(loans.where(F.col("fecha_inicio") < cut))
+    held_out = loans.where(F.col("fecha_inicio") >= cut)
+    flat = risk.log_loss(held_out.withColumn("prob_atraso", F.lit(base.first()["p"])))
+    assert risk.log_loss(risk.score(held_out, base, tables)) <= flat + 0.002
 
 
 def test_risk_scores_every_open_loan(spark, sf001):
-    scored = risk.late_return_risk(spark, sf001)
     as_of = dt.date(2026, 6, 30)
-    loans = read_table(spark, sf001, "prestamo").dropDuplicates()
-    expected = loans.filter((F.col("fecha_inicio") <= F.lit(as_of)) & (F.col("fecha_entrega").isNull() | (F.col("fecha_entrega") > F.lit(as_of))))
-    assert scored.count() == expected.count()
-    assert scored.filter((F.col("prob_atraso") <= 0) | (F.col("prob_atraso") >= 1)).count() == 0
+    scored = {r.prestamoid: r for r in risk.late_return_risk(spark, sf001).collect()}
+    loans = {r.prestamoid: r for r in read_table(spark, sf001, "prestamo").collect()}
+    wanted = {k for k, r in loans.items() if r.fecha_inicio <= as_of and (r.fecha_entrega is None or r.fecha_entrega > as_of)}
+    assert set(scored) == wanted
+    assert all((r.prob_atraso == 1) == (r.fecha_termino < as_of) and r.prob_atraso > 0 for r in scored.values())
 
 
 def test_batch_run_resumes(spark, sf0001, tmp_path):
