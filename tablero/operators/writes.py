@@ -17,6 +17,8 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,6 +92,13 @@ class TableStore:
         self._commit(name, label, run, "append")
         return target
 
+    @contextmanager
+    def group(self, name: str, label: str = "v") -> Iterator[str]:
+        """A new folder for several tables, which become visible together when the block ends without an error."""
+        run = uuid.uuid4().hex[:12]
+        yield self._version_path(name, label, run)
+        self._commit(name, label, run, "full")
+
     def current_parts(self, name: str) -> list[str]:
         """Folders that make up the current table: the last full version and later appends."""
         commits = self._commits(name)
@@ -99,14 +108,6 @@ class TableStore:
                 first = i
         return [self._version_path(name, c[1], c[2]) for c in commits[first:]]
 
-    def current_path(self, name: str) -> str | None:
-        """Folder of the newest committed version, or None."""
-        commits = self._commits(name)
-        if not commits:
-            return None
-        _, label, run, _ = commits[-1]
-        return self._version_path(name, label, run)
-
     def committed_path(self, name: str, label: str) -> str | None:
         """Folder of the newest committed version with ``label``, or None."""
         matching = [c for c in self._commits(name) if c[1] == label]

@@ -1,14 +1,16 @@
 """Run every report for one run date, storing each result, resumable after a stop.
 
-Each finished report is published under a label naming the run date; a
-rerun for the same date skips every report whose result is already
-committed and runs only the rest.  The returned summary has one row per
-report with its stored location and row count.
+Each finished report is published under a label that names the run date and the
+state of the source's files.  A rerun skips what is stored under that label, so
+it runs only what a stopped run left open, or everything once the source has
+changed.  The summary has one row per report with its location and row count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import inspect
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,69 +18,46 @@ from tablero.functions.dates import as_date
 from tablero.operators.writes import TableStore
 from tablero.plans.consulting import reports as consulting
 from tablero.plans.library import reports as library
+from tablero.plans.library import risk
+from tablero.plans.payroll import monthly
 from tablero.plans.payroll import reports as payroll
+from tablero.plans.property import reports as properties
+from tablero.plans.retail import products, receivables
 from tablero.plans.retail import reports as retail
+from tablero.sources.tables import SCHEMAS, source_version
 
-# Reports of the daily run that depend on the run date.
-DATED_REPORTS: dict[str, Callable[..., DataFrame]] = {
-    "invoice_analysis": retail.invoice_analysis,
-    "cross_sector_consultants": consulting.cross_sector_consultants,
-    "fees_and_salary": consulting.fees_and_salary,
-    "company_tiers": consulting.company_tiers,
-    "consultant_sector_matrix": consulting.consultant_sector_matrix,
-    "worker_bonuses": payroll.worker_bonuses,
-    "worker_tenure_band": payroll.worker_tenure_band,
-    "current_marital_status": payroll.current_marital_status,
-    "late_fines": library.late_fines,
-    "overdue_open_loans": library.overdue_open_loans,
-}
+# Reports that run at once; most are too small to fill a cluster alone.
+AT_ONCE = 4
 
-# Reports of the daily run that do not depend on the run date.
-UNDATED_REPORTS: dict[str, Callable[..., DataFrame]] = {
-    "cashier_sales": payroll.cashier_sales,
-    "worker_roster": payroll.worker_roster,
-    "salary_by_category": payroll.salary_by_category,
-    "customer_credit": retail.customer_credit,
-    "income_bands": retail.income_bands,
-    "invoice_payment_mix": retail.invoice_payment_mix,
-    "staff_loan_activity": library.staff_loan_activity,
-    "consultant_year_summary": consulting.consultant_year_summary,
-}
-
-
-def _build(spark: SparkSession, source: str, name: str, as_of) -> DataFrame:
-    from tablero.operators.codes import CodeTable
-    from tablero.sources.tables import read_table
-
-    if name == "invoice_analysis":
-        return retail.invoice_analysis_from(read_table(spark, source, "factura"), as_of)
-    if name == "company_tiers":
-        return consulting.company_tiers_from(read_table(spark, source, "asesoria"), read_table(spark, source, "empresa"), as_of)
-    if name == "late_fines":
-        return library.late_fines_from(
-            read_table(spark, source, "prestamo"), read_table(spark, source, "ejemplar"),
-            CodeTable(read_table(spark, source, "referencia")), as_of,
-        )
-    if name in DATED_REPORTS:
-        return DATED_REPORTS[name](spark, source, as_of=as_of)
-    return UNDATED_REPORTS[name](spark, source)
+REPORTS: tuple[Callable[..., DataFrame], ...] = (
+    payroll.cashier_sales, payroll.worker_roster, payroll.worker_bonuses, payroll.worker_tenure_band, payroll.ticket_bonus_listing,
+    payroll.education_raise, payroll.salary_by_category, payroll.current_marital_status, payroll.employees_by_branch,
+    monthly.branch_payroll_summary, monthly.seller_monthly_pay,
+    consulting.cross_sector_consultants, consulting.monthly_fees, consulting.fees_and_salary, consulting.company_tiers,
+    consulting.pay_statement, consulting.consultant_sector_matrix, consulting.consultant_year_summary, consulting.fees_by_sector_month,
+    consulting.monthly_allocation_detail, consulting.company_year_activity, consulting.fee_revisions_by_closing,
+    retail.invoice_analysis, retail.customer_credit, retail.income_bands, retail.recent_customers, retail.credit_increase,
+    retail.invoice_payment_mix, retail.customer_invoice_history, receivables.receivables_aging, products.product_stock,
+    properties.rent_by_type, properties.rented_property_summary, properties.property_occupancy_by_month,
+    library.staff_loan_activity, library.stock_control, library.late_fines, library.overdue_open_loans, risk.late_return_risk,
+)
 
 
 def report_batch_run(spark: SparkSession, source: str, as_of=None, store: TableStore | None = None,
-                     reports: list[str] | None = None) -> DataFrame:
-    """Run the daily reports for ``as_of``, skipping those already stored for that date."""
+                     reports: Sequence[Callable[..., DataFrame]] = REPORTS) -> DataFrame:
+    """Run ``reports`` for ``as_of``, skipping those already stored for that date and the source's present files."""
     as_of = as_date(as_of)
     store = store or TableStore.for_source(spark, source)
-    names = reports or [*DATED_REPORTS, *UNDATED_REPORTS]
-    label = f"corrida-{as_of.isoformat()}"
-    summary = []
-    for name in names:
-        table = f"lote/{name}"
-        path = store.committed_path(table, label)
-        state = "reutilizado"
+    label = f"corrida-{as_of.isoformat()}-{source_version(spark, source, *SCHEMAS)}"
+
+    def run(report: Callable[..., DataFrame]) -> tuple:
+        table = f"lote/{report.__name__}"
+        path, state = store.committed_path(table, label), "reutilizado"
         if path is None:
-            path = store.publish(_build(spark, source, name, as_of), table, label=label)
-            state = "ejecutado"
-        rows = store.read(table, path).count()
-        summary.append((name, as_of, path, rows, state))
+            dated = {"as_of": as_of} if "as_of" in inspect.signature(report).parameters else {}
+            path, state = store.publish(report(spark, source, **dated), table, label=label), "ejecutado"
+        return report.__name__, as_of, path, store.read(table, path).count(), state
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        summary = list(pool.map(run, reports))
     return spark.createDataFrame(summary, "reporte string, fecha_corrida date, ruta string, filas bigint, estado string")

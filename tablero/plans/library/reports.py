@@ -190,14 +190,27 @@ def loan_copy_join_from(loans: DataFrame, copies: DataFrame) -> DataFrame:
     )
 
 
+def popular_books(loans: DataFrame, buckets: int) -> list[int]:
+    """Books with over a quarter of an average bucket's loans: ``4 * buckets`` at most."""
+    per_book = loans.where("libroid is not null").groupBy("libroid").agg(F.count(F.lit(1)).alias("n"))
+    most = per_book.agg(F.sum("n") / (4 * buckets)).scalar()
+    return [r["libroid"] for r in per_book.where(F.col("n") > most).select("libroid").collect()]
+
+
 def loan_copy_join(spark, source, buckets: int | None = None) -> DataFrame:
     """Join loans to copies over the two tables stored co-bucketed by book.
 
     The join keys are (book, copy) while the buckets are by book alone;
     ``spark.sql.requireAllClusterKeysForCoPartition=false``, which
-    ``build_session`` sets, lets Spark use
-    the book buckets of both sides as they are, so neither table is
-    shuffled.
+    ``build_session`` sets, lets Spark use the book buckets of both sides as
+    they are, so neither table is shuffled.  Popular books would fill a bucket's
+    task; their loans are dealt by copy instead.
     """
-    loans_t, copies_t = bucketed_tables(spark, source, buckets)
-    return loan_copy_join_from(spark.table(loans_t), spark.table(copies_t))
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    loans, copies = (spark.table(name) for name in bucketed_tables(spark, source, n))
+    popular = popular_books(loans, n)
+    if not popular:
+        return loan_copy_join_from(loans, copies)
+    apart = F.col("libroid").isin(popular)
+    by_copy = [df.where(apart).repartition("libroid", "ejemplarid") for df in (loans, copies)]
+    return loan_copy_join_from(loans.where(~apart), copies.where(~apart)).unionByName(loan_copy_join_from(*by_copy))

@@ -51,7 +51,7 @@ def train(history: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     late = F.coalesce(F.col("fecha_entrega") > F.col("fecha_termino"), F.lit(True)).cast("int")
     rows = loan_features(history).withColumn("_late", late)
     base = rows.agg(((F.sum("_late") + F.lit(0.5)) / (F.count(F.lit(1)) + F.lit(1.0))).alias("p"))
-    p = base.select("p").scalar()
+    p = F.lit(base.first()["p"])
     tables = {}
     for f in FEATURES:
         per = rows.groupBy(f).agg(F.sum("_late").alias("_k"), F.count(F.lit(1)).alias("_n"))

@@ -207,33 +207,23 @@ def exact_duplicate_rows(spark, source) -> DataFrame:
 def table_profile_from(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, nulls, exact distinct count, minimum and maximum of every column of every table.
 
-    Minimum and maximum are taken in the column's own type, then printed.
+    Each column is read alone and grouped by its values, which are few or
+    narrow; everything follows from the groups.  Minimum and maximum are taken
+    in the column's own type, then printed.
     """
     frames = []
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for f in df.schema.fields:
-            c = F.col(f.name)
-            aggs += [
-                F.count(F.when(c.isNull(), F.lit(1))).alias(f"{f.name}__null"),
-                F.count_distinct(c).alias(f"{f.name}__dist"),
-                F.min(c).alias(f"{f.name}__min"),
-                F.max(c).alias(f"{f.name}__max"),
-            ]
-        stats = df.agg(*aggs)
-        rows = F.explode(F.array(*[
-            F.struct(
-                F.lit(f.name).alias("columna"),
-                F.col(f"{f.name}__null").alias("nulos"),
-                F.col(f"{f.name}__dist").alias("distintos"),
-                as_text(f"{f.name}__min", f.dataType).alias("minimo"),
-                as_text(f"{f.name}__max", f.dataType).alias("maximo"),
+        for field in df.schema.fields:
+            values = df.groupBy(F.col(field.name).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+            total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+            stats = values.agg(
+                total("_n").alias("filas"), total(F.when(F.col("_v").isNull(), F.col("_n"))).alias("nulos"),
+                F.count("_v").alias("distintos"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
             )
-            for f in df.schema.fields
-        ]))
-        frames.append(stats.select(F.lit(name).alias("tabla"), F.col("_rows").alias("filas"), rows.alias("_r")).select(
-            "tabla", "_r.columna", "filas", "_r.nulos", "_r.distintos", "_r.minimo", "_r.maximo"
-        ))
+            frames.append(stats.select(
+                F.lit(name).alias("tabla"), F.lit(field.name).alias("columna"), "filas", "nulos", "distintos",
+                as_text("_min", field.dataType).alias("minimo"), as_text("_max", field.dataType).alias("maximo"),
+            ))
     return _union(frames)
 
 

@@ -1,7 +1,10 @@
+import datetime as dt
+
 import pytest
 
 from tablero.plans import available_sql, result_sql
 from tablero.plans.library import reports
+from tablero.sources.tables import SCHEMAS, read_table
 from tests.oracle import assert_same_rows
 
 SQL_BACKED = available_sql("library")
@@ -17,3 +20,16 @@ def test_matches_result_sql(spark, sf001, duck001, name):
 def test_odd_tables(spark, odd, duck_odd, name):
     df = getattr(reports, name)(spark, odd)
     assert_same_rows(df, duck_odd, result_sql("library", name))
+
+
+def test_popular_book_is_dealt_by_copy(spark, tmp_path):
+    """Made-up loans, two thirds of one book: its loans join like all others."""
+    day = dt.date(2025, 1, 1)
+    loans = [(k, 1 if k % 3 else k, k % 40, 100, k, 1, day, day, None) for k in range(1, 3000)]
+    copies = [(book, copy, f"b{book}", 5) for book in (1, 3, 6, 9) for copy in range(0, 40, 2)]
+    spark.createDataFrame(loans, SCHEMAS["prestamo"]).write.parquet(f"{tmp_path}/prestamo.parquet")
+    spark.createDataFrame(copies, SCHEMAS["ejemplar"]).write.parquet(f"{tmp_path}/ejemplar.parquet")
+    assert reports.popular_books(read_table(spark, str(tmp_path), "prestamo"), 4) == [1]
+    known = {(book, copy) for book, copy, *_ in copies}
+    found = reports.loan_copy_join(spark, str(tmp_path), 4).collect()
+    assert sorted(r.prestamoid for r in found) == [r[0] for r in loans if r[1:3] in known]

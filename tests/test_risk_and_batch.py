@@ -1,11 +1,15 @@
 import datetime as dt
 import random
+import shutil
 
 from pyspark.sql import functions as F
 
 from tablero.operators.writes import TableStore
 from tablero.plans import batch
+from tablero.plans.library import reports as library
 from tablero.plans.library import risk
+from tablero.plans.payroll import reports as payroll
+from tablero.plans.retail import reports as retail
 from tablero.sources.tables import SCHEMAS, read_table
 
 
@@ -47,9 +51,23 @@ def test_risk_scores_every_open_loan(spark, sf001):
 
 def test_batch_run_resumes(spark, sf0001, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
-    first = {r.reporte: r for r in batch.report_batch_run(spark, sf0001, store=store, reports=["cashier_sales", "invoice_analysis"]).collect()}
+    first = {r.reporte: r for r in batch.report_batch_run(spark, sf0001, store=store, reports=[payroll.cashier_sales, retail.invoice_analysis]).collect()}
     assert {r.estado for r in first.values()} == {"ejecutado"}
-    second = {r.reporte: r for r in batch.report_batch_run(spark, sf0001, store=store, reports=["cashier_sales", "invoice_analysis", "late_fines"]).collect()}
+    second = {r.reporte: r for r in batch.report_batch_run(spark, sf0001, store=store, reports=[payroll.cashier_sales, retail.invoice_analysis, library.late_fines]).collect()}
     assert second["cashier_sales"].estado == "reutilizado"
     assert second["cashier_sales"].ruta == first["cashier_sales"].ruta
     assert second["late_fines"].estado == "ejecutado"
+
+
+def test_batch_run_notices_new_data(spark, sf0001, tmp_path):
+    """Every report runs, and once more after its source has changed."""
+    for name in SCHEMAS:
+        shutil.copy(f"{sf0001}/{name}.parquet", tmp_path)
+    first = batch.report_batch_run(spark, str(tmp_path)).collect()
+    assert len(first) == len(batch.REPORTS) and all(r.estado == "ejecutado" for r in first)
+    workers = read_table(spark, sf0001, "trabajador").limit(10)
+    workers.write.parquet(f"{tmp_path}/new")
+    shutil.move(f"{tmp_path}/trabajador.parquet", f"{tmp_path}/old")
+    shutil.move(f"{tmp_path}/new", f"{tmp_path}/trabajador.parquet")
+    again = batch.report_batch_run(spark, str(tmp_path), reports=[payroll.worker_tenure_band]).first()
+    assert again.estado == "ejecutado" and again.filas < next(r.filas for r in first if r.reporte == again.reporte)
