@@ -125,9 +125,12 @@ class TableStore:
         return [(c[1], self._version_path(name, c[1], c[2])) for c in self._commits(name)]
 
     def read_labelled(self, name: str, labels: set[str]) -> DataFrame | None:
-        """The parts of a table that were written under one of ``labels``, or None."""
-        parts = [path for label, path in self.labelled_versions(name) if label in labels]
-        return self.spark.read.parquet(*parts) if parts else None
+        """The part of a table written last under each of ``labels``, or None.
+
+        An earlier part with the same label comes from a run that stopped and was repeated.
+        """
+        parts = {label: path for label, path in self.labelled_versions(name) if label in labels}
+        return self.spark.read.parquet(*parts.values()) if parts else None
 
     def read(self, name: str, path: str | None = None) -> DataFrame:
         """Read the current table (or the single version at ``path``)."""

@@ -1,13 +1,13 @@
 """Incremental maintenance of the per-consultant monthly fee table.
 
-Each load reads only job rows loaded after the last committed load time
-(a plain timestamp filter that reaches the Parquet scan), merges their
-winners into the stored current-jobs table, and recomputes only the
-(consultant, month) groups that a new or replaced winner touches — both
-the month a restated job leaves and the month it enters.  The load time
-reached is committed last, after both tables are written, so a restart
-simply reruns the load: only what finished loads wrote is read, whatever a
-stopped one left behind.
+Each load reads only job rows loaded after the last committed load time (a
+plain timestamp filter that reaches the Parquet scan) and looks up the versions
+of these jobs that it replaces.  A new version adds its fee to its month and
+takes the replaced one's away from the month where that stood.  Only these
+differences are stored; the table is their sum, so a load never groups the job
+history again.  The load time reached is committed last, after both tables are
+written, so a restart simply reruns the load: only what finished loads wrote is
+read, whatever a stopped one left behind.
 """
 
 from __future__ import annotations
@@ -47,10 +47,11 @@ def last_load_time(store: TableStore) -> dt.datetime | None:
     return max(dt.datetime.strptime(x, "hasta-%Y%m%dT%H%M%S%f") for x in labels)
 
 
-def _month_totals(jobs: DataFrame) -> DataFrame:
-    return jobs.groupBy("id_profesional", "mes").agg(
-        F.count(F.lit(1)).alias("nro_asesorias"),
-        F.coalesce(F.sum("honorario"), F.lit(Decimal(0))).cast("decimal(38,2)").alias("monto"),
+def _differences(versions: DataFrame, sign: int) -> DataFrame:
+    """What versions of jobs add to (1) or take away from (-1) the months in which they end."""
+    fee = F.coalesce("honorario", F.lit(Decimal(0))) * sign
+    return versions.where("fin_asesoria is not null").select(
+        "id_profesional", month_start("fin_asesoria").alias("mes"), F.lit(sign).cast("bigint").alias("n"), fee.cast("decimal(38,10)").alias("fees")
     )
 
 
@@ -75,43 +76,20 @@ def _apply_load(store: TableStore, rows: DataFrame, reached: dt.datetime) -> Non
     new = _latest(rows)
     # What a stopped load left behind is compared with nothing and counts for nothing.
     stored = store.read_labelled(JOBS_TABLE, committed_loads(store))
-    if stored is not None:
-        stored = stored.select(*JOB_KEY, *_WIN)
-        old = _latest(stored.join(new.select(*JOB_KEY), list(JOB_KEY), "left_semi"))
-        merged = _latest(old.unionByName(new))
-        changed = merged.alias("m").join(old.alias("o"), list(JOB_KEY), "left").filter(
-            ~F.col("o.registrado_en").eqNullSafe(F.col("m.registrado_en"))
-            | ~F.col("o.honorario").eqNullSafe(F.col("m.honorario"))
-            | ~F.col("o.fin_asesoria").eqNullSafe(F.col("m.fin_asesoria"))
-        ).select(*JOB_KEY, "m.registrado_en", "m.honorario", "m.fin_asesoria")
-        touched_old = old.join(changed.select(*JOB_KEY), list(JOB_KEY), "left_semi")
-    else:
-        changed, touched_old = new, None
-    path = store.append(changed, JOBS_TABLE, label=label)
-    months = changed.select("id_profesional", month_start("fin_asesoria").alias("mes"))
-    if touched_old is not None:
-        months = months.unionByName(touched_old.select("id_profesional", month_start("fin_asesoria").alias("mes")))
-    months = months.filter(F.col("mes").isNotNull()).dropDuplicates()
-    written = store.read(JOBS_TABLE, path).select(*JOB_KEY, *_WIN)
-    current = _latest(written if stored is None else stored.unionByName(written)).filter(F.col("fin_asesoria").isNotNull())
-    current = current.withColumn("mes", month_start("fin_asesoria")).join(months, ["id_profesional", "mes"], "left_semi")
-    totals = _month_totals(current)
-    # Groups left without jobs get a zero row that hides their earlier total.
-    emptied = months.join(totals, ["id_profesional", "mes"], "left_anti").select(
-        "id_profesional", "mes", F.lit(0).cast("bigint").alias("nro_asesorias"), F.lit(Decimal(0)).cast("decimal(38,2)").alias("monto")
-    )
-    stamp = F.lit(reached)
-    store.append(totals.unionByName(emptied).withColumn("_carga", stamp), RESULT_TABLE, label=label)
-    store.publish(rows.sparkSession.range(1).select(stamp.alias("hasta")), LOADS_TABLE, label=label)
+    replaced = None if stored is None else _latest(stored.join(new.select(*JOB_KEY), list(JOB_KEY), "left_semi"))
+    path = store.append(new, JOBS_TABLE, label=label)
+    changes = _differences(store.read(JOBS_TABLE, path), 1)
+    if replaced is not None:
+        changes = changes.unionByName(_differences(replaced, -1))
+    changes = changes.groupBy("id_profesional", "mes").agg(F.sum("n").alias("n"), F.sum("fees").alias("fees"))
+    store.append(changes.where("n != 0 or fees != 0"), RESULT_TABLE, label=label)
+    store.publish(rows.sparkSession.range(1).select(F.lit(reached).alias("hasta")), LOADS_TABLE, label=label)
 
 
 def current_monthly_fees(store: TableStore) -> DataFrame:
-    """Per (consultant, month) the totals of the latest load that touched it."""
+    """Jobs and fees per consultant and month after all finished loads."""
     parts = store.read_labelled(RESULT_TABLE, committed_loads(store))
     if parts is None:
-        spark = store.spark
-        return spark.createDataFrame([], "id_profesional bigint, mes date, nro_asesorias bigint, monto decimal(38,2)")
-    latest = parts.groupBy("id_profesional", "mes").agg(F.max(F.struct("_carga", "nro_asesorias", "monto")).alias("_l"))
-    return latest.filter(F.col("_l.nro_asesorias") > 0).select(
-        "id_profesional", "mes", F.col("_l.nro_asesorias").alias("nro_asesorias"), F.col("_l.monto").alias("monto")
-    )
+        return store.spark.createDataFrame([], "id_profesional bigint, mes date, nro_asesorias bigint, monto decimal(38,2)")
+    sums = parts.groupBy("id_profesional", "mes").agg(F.sum("n").alias("nro_asesorias"), F.sum("fees").cast("decimal(38,2)").alias("monto"))
+    return sums.where("nro_asesorias > 0")

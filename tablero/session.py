@@ -40,14 +40,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     Lineage is cut with reliable checkpoints, which must live on storage that
     every executor can read.  The folder named by ``spark.checkpoint.dir`` is
-    used as it is; when the session has none, a folder under the output root
-    is named instead.
+    used as it is; when a local session has none, a folder under the output
+    root is named instead.  On a cluster that folder could be one machine's own,
+    so there a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     target = configured or os.path.join(output_root(spark), "_checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir()
