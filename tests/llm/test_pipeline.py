@@ -1,5 +1,7 @@
 """The whole preparation of a corpus."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -25,3 +27,16 @@ def test_one_of_repeated_rows_stays(spark):
 def test_run_packs_what_is_left(spark, sf0001):
     pieces = corpus_pipeline.run(spark, sf0001)
     assert 0 < pieces.select("doc_id").distinct().count() < 200
+
+
+def test_columns_named_like_a_stage_result(spark, odd):
+    """Columns that bear the names of what the stages compute keep their values, and empty tables pass."""
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    for name in ("score", "kept", "n_words", "lang_pred"):
+        docs = docs.withColumn(name, F.lit("own"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, odd)
+        assert left.columns == docs.columns, name
+        assert left.where("score = 'own' and kept = 'own' and n_words = 'own' and lang_pred = 'own'").count() == left.count() > 0, name
+        assert stage(spark, docs.limit(0), odd).count() == 0, name
+    assert corpus_pipeline.pack_sequences(spark, docs.limit(0), odd).count() == 0
