@@ -19,18 +19,29 @@ from tablero.session import output_root
 MAIN_LANGUAGE = 0.5
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """Id and text of each document, with its other columns in one, so that a stage's own columns can't replace them."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias("_"), *others).alias("_others"))
+
+
+def _whole(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents left, with the columns that they had."""
+    return found.select(*(c if c in ("doc_id", "text") else F.col("_others")[c].alias(c) for c in docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those without a main language."""
     model = language_id.train(docs.where(~language_id.held_out(F.col("doc_id"))))
-    found = language_id.identify(docs, model)
-    return found.where(F.col("score") >= MAIN_LANGUAGE).select(*docs.columns)
+    found = language_id.identify(_apart(docs), model)
+    return _whole(found.where(F.col("score") >= MAIN_LANGUAGE), docs)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are short, repetitive or mostly boilerplate."""
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
     model = line_quality.train(docs, labels)
-    return line_quality.judge(docs, model).where("kept").select(*docs.columns)
+    return _whole(line_quality.judge(_apart(docs), model).where("kept"), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,8 +51,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; documents left without a word go."""
-    found = substring_dedup.drop_repeats(docs).where("n_words > n_removed")
-    return found.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    left = _whole(substring_dedup.drop_repeats(_apart(docs)).where("n_words > n_removed"), docs)
+    return left.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else left
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
