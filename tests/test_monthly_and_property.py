@@ -35,7 +35,11 @@ def test_seller_pay_counts_repeated_tickets_once(spark):
 def test_product_stock(spark):
     rows = [(1, "Zapato ", "i", Decimal("2.50"), 1000, 101), (2, "BOTA", "I", None, 1000, 9), (3, "Zapato", "N", None, 1, 1), (4, "bota", "I", Decimal(1), 5, None)]
     found = [tuple(r)[3:] for r in products.product_stock_from(table(spark, "producto", rows), 100).orderBy("codproducto").collect()]
-    assert found == [(250, 1000, 101, "OFERTA", 900), (None, 1000, 9, "REPONER", None), (100, 5, None, "SIN DATO", None)]
+    assert found == [
+        ("US$2,50", 250, 1000, 101, "OFERTA", 900),
+        (None, None, 1000, 9, "REPONER", None),
+        ("US$1,00", 100, 5, None, "SIN DATO", None),
+    ]
 
 
 def test_properties(spark):
