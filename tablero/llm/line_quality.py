@@ -9,6 +9,7 @@ if it passes two plain rules on length and repetition.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -27,8 +28,9 @@ MOST_REPEATED = 50
 CONTENT_SHARE = 0.5
 # Labelled documents that the model is fitted to.
 SAMPLE = 4000
-# Lines that are fitted as one chain; longer documents are several.
-CHAIN = 64
+# Lines of one of these documents that the model is fitted to; in a longer one,
+# they begin at a place that its text decides.
+SAMPLE_LINES = 32
 _FEATURES = 8
 _STEPS = 150
 
@@ -97,23 +99,26 @@ class LineModel:
         return labels[::-1]
 
 
-def fit(chains: list[tuple[np.ndarray, int]]) -> LineModel:
-    """Fit the model to chains of line features, each with the label of all its lines.
+def fit(chains: list[tuple[np.ndarray, np.ndarray]]) -> LineModel:
+    """Fit the model to chains of line features, each with the labels of its lines.
 
     Without examples of both labels, every line is content.
     """
-    if len({label for _, label in chains}) < 2:
+    if len({label for _, labels in chains for label in labels.tolist()}) < 2:
         weights = np.zeros(_FEATURES)
         weights[0] = 1.0
         return LineModel(weights, np.zeros((2, 2)))
     longest = max(len(x) for x, _ in chains)
     x = np.zeros((longest, len(chains), _FEATURES))
+    label = np.zeros((longest, len(chains)))
     inside = np.zeros((longest, len(chains)), bool)
-    for i, (lines, _) in enumerate(chains):
-        x[: len(lines), i], inside[: len(lines), i] = lines, True
-    label = np.array([y for _, y in chains])
+    for i, (lines, labels) in enumerate(chains):
+        x[: len(lines), i], label[: len(lines), i], inside[: len(lines), i] = lines, labels, True
     # Both labels weigh the same, however many examples they have.
-    weight = np.where(label == 1, 0.5 / label.sum(), 0.5 / (1 - label).sum()) / inside.sum(axis=0)
+    content_part = label.sum(axis=0) / inside.sum(axis=0)
+    weight = 0.5 * content_part / content_part.sum() + 0.5 * (1 - content_part) / (1 - content_part).sum()
+    weight = weight / inside.sum(axis=0)
+    known = np.stack([1 - label, label], axis=2)
     params = np.zeros(_FEATURES + 4)
     mean, spread = np.zeros_like(params), np.zeros_like(params)
     for step in range(1, _STEPS + 1):
@@ -135,7 +140,7 @@ def fit(chains: list[tuple[np.ndarray, int]]) -> LineModel:
         both = inside[1:] * weight
         pairs = ahead[:-1, :, :, None] + moves + (own[1:] + behind[1:])[:, :, None, :] - total[1:, :, None, None]
         expected = np.einsum("tnij,tn->ij", np.exp(np.minimum(pairs, 0)), both)
-        observed = np.diag([(both * (1 - label)).sum(), (both * label).sum()])
+        observed = np.einsum("tni,tnj,tn->ij", known[:-1], known[1:], both)
         slope[_FEATURES:] = (observed - expected).ravel()
         slope -= 1e-3 * params
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
@@ -143,21 +148,34 @@ def fit(chains: list[tuple[np.ndarray, int]]) -> LineModel:
     return LineModel(params[:_FEATURES], params[_FEATURES:].reshape(2, 2))
 
 
+def _some_lines(text: str | None) -> list[tuple[float, ...]]:
+    """Features of up to ``SAMPLE_LINES`` lines in a row."""
+    features = _lines(text)[0]
+    start = zlib.crc32((text or "").encode()) % max(1, len(features) - SAMPLE_LINES + 1)
+    return features[start : start + SAMPLE_LINES]
+
+
 def train(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", text: str = "text", quality: str = "quality", sample: int = SAMPLE) -> LineModel:
-    """Fit the line model to up to ``sample`` labelled documents.
+    """Fit the line model to lines of up to ``sample`` labelled documents.
 
     ``labels`` has ``quality``: the lines of a document count as content if it is
-    1 and as boilerplate if it is 0.  Rows without an id or a label tell nothing.
+    1 and as boilerplate if it is 0.  Pages mix both kinds, so each chain joins a
+    document of one kind with one of the other.  Rows without an id or a label
+    tell nothing.
     """
     known = labels.where(F.col(id_column).isNotNull() & F.col(quality).isNotNull()).groupBy(id_column).agg(F.min(quality).alias("_label"))
     drawn = known.orderBy(F.xxhash64(id_column), id_column).limit(sample)
-    pairs = docs.select(id_column, text).join(F.broadcast(drawn), id_column).select(text, "_label")  # ``sample`` rows at most
-    found = add_columns(pairs, text, [("_lines", T.ArrayType(T.ArrayType(T.DoubleType())))], lambda texts: [[_lines(t)[0] for t in texts]])
-    chains = []
-    for row in found.select("_label", "_lines").collect():
-        lines = np.array(row["_lines"])
-        chains += [(lines[k : k + CHAIN], int(row["_label"] > 0)) for k in range(0, len(lines), CHAIN)]
-    return fit(chains)
+    pairs = docs.select(id_column, text).join(F.broadcast(drawn), id_column)  # ``sample`` rows at most
+    pairs = pairs.select(text, "_label", F.xxhash64(text, id_column).alias("_order"))
+    found = add_columns(pairs, text, [("_lines", T.ArrayType(T.ArrayType(T.DoubleType())))], lambda texts: [[_some_lines(t) for t in texts]])
+    rows = sorted(found.where(F.size("_lines") > 0).select("_order", "_label", "_lines").collect())
+    alone = [(np.array(r["_lines"]), np.full(len(r["_lines"]), int(r["_label"] > 0))) for r in rows]
+    good, bad = ([x for x in alone if x[1][0] == label] for label in (1, 0))
+    mixed = []
+    for i in range(max(len(good), len(bad)) if good and bad else 0):
+        both = (good[i % len(good)], bad[i % len(bad)])[:: 1 if i % 2 else -1]
+        mixed.append(tuple(np.concatenate(part) for part in zip(*both)))
+    return fit(mixed or alone)
 
 
 def judge(docs: DataFrame, model: LineModel, *, text: str = "text", content_share: float = CONTENT_SHARE) -> DataFrame:
