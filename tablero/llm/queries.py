@@ -88,9 +88,12 @@ def deal_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict on every page's URL; a page's label is that of the document with its number."""
-    labels = read(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), (1 - F.col("quality")).alias("bad"))
-    return url_reputation.filter_urls(read(spark, folder, "pages"), labels, URL_RULES)
+    """Verdict on every page's URL; a page is bad if most of the words that it shows are boilerplate."""
+    model = line_quality.train(read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "labels"))
+    pages = read(spark, folder, "pages")
+    shown = line_quality.judge(pages.select("page_id", url_reputation.page_text(F.col("html")).alias("text")), model)
+    bad = F.when(F.col("n_words") > 0, (F.col("content_share") < line_quality.CONTENT_SHARE).cast("int"))
+    return url_reputation.filter_urls(pages, shown.select("page_id", bad.alias("bad")), URL_RULES)
 
 
 def compare_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,6 +52,13 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def page_text(html: Column) -> Column:
+    """What a page shows, one line per block, without its menus, scripts and comments."""
+    bare = F.regexp_replace(html, r"(?is)<!--.*?-->|<(head|script|style|nav)\b.*?</\1\s*>", " ")
+    lines = F.regexp_replace(bare, r"(?i)</?(?:p|br|div|h[1-6]|li|tr|article|section|table|ul|ol)\b[^<>]*>", "\n")
+    return F.regexp_replace(lines, r"<[^<>]*>", "")
+
+
 def _matching(host: Column, path: Column, rules: Sequence[Rule], value: int) -> Column:
     """Text (0) or verdict (1) of the longest rule that fits, else null."""
     found = F.lit(None).cast("string")
