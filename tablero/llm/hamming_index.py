@@ -4,8 +4,9 @@ Vectors are centred, rotated and cut to one bit per dimension; the rotation is
 learned so that the bits lose little.  Codes are split into substrings, and
 each substring is an index of its own: if two codes differ in at most ``radius``
 bits, some substring differs in at most ``radius`` divided by the number of
-substrings.  A query therefore probes every index within that smaller radius,
-finds every code within the full one, and ranks those by exact distance.
+substrings.  Each index is dealt into cells by the first bits of its substring.
+A query goes only to the cells whose bits lie within that smaller radius of its
+own, finds every code within the full one, and ranks those by exact distance.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablero.llm.columns import add_columns
+
 # Vectors that the rotation and the radius are fitted to.
 SAMPLE = 10_000
 SUBSTRINGS = 4
-# Vectors that one task compares with the queries.
+# Vectors in a cell on average; a cell with over twice as many is split.
 CELL_ROWS = 4096
 # Share of true neighbours that the fitted radius must cover in the sample.
 COVER = 0.98
@@ -65,22 +68,36 @@ def _usable(vectors: DataFrame, id_column: str, vector: str) -> DataFrame:
 
 def _search(rows: DataFrame, queries: DataFrame, codes: BinaryCodes, k: int, radius: int) -> DataFrame:
     """The ``k`` nearest rows of each query among all codes within ``radius``."""
-    n = 1 + rows.count() // CELL_ROWS
     parts = np.array_split(np.arange(codes.bits), SUBSTRINGS)
     small = radius // SUBSTRINGS
-    # Each index is dealt into n cells; a query probes every cell of every index.
-    cells = F.transform(F.sequence(F.lit(0), F.lit(SUBSTRINGS - 1)), lambda i: i * n + F.pmod(F.xxhash64("id"), F.lit(n)))
-    indexed = rows.withColumn("cell", F.explode(cells.cast("array<int>")))
-    every = F.sequence(F.lit(0), F.lit(SUBSTRINGS * n - 1))
-    probing = queries.select(F.col("id").alias("query_id"), F.col("vector").alias("wanted"), F.explode(every).alias("cell"))
-
-    def matrix(column: pa.ChunkedArray) -> np.ndarray:
-        return np.array(column.combine_chunks().flatten(), np.float64).reshape(len(column), -1)
+    first_bits = min(int(rows.count() // CELL_ROWS).bit_length(), codes.bits // SUBSTRINGS, 30)
+
+    def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+        return np.array(column.flatten(), np.float64).reshape(len(column), -1)
+
+    def starts(vectors: pa.Array) -> list:
+        """The first bits of each substring, as a number."""
+        bits = codes.encode(matrix(vectors))
+        values = np.stack([bits[:, part[:first_bits]] @ (1 << np.arange(first_bits)) for part in parts], axis=1)
+        return [pa.array(list(values.astype(np.int32)), pa.list_(pa.int32()))]
+
+    field = [("starts", T.ArrayType(T.IntegerType()))]
+    split = lambda df: add_columns(df, "vector", field, starts, arrow=True).select("id", "vector", F.posexplode("starts").alias("which", "start"))
+    indexed = split(rows)
+    cells = indexed.groupBy("which", "start").agg(F.ceil(F.count(F.lit(1)) / (2 * CELL_ROWS)).cast("int").alias("pieces"))
+    indexed = indexed.join(cells, ["which", "start"]).withColumn("piece", F.pmod(F.xxhash64("id"), F.col("pieces")).cast("int"))
+    # Flipping up to ``small`` bits leads to every cell that may hold a wanted substring.
+    flips = F.filter(F.sequence(F.lit(0), F.lit((1 << first_bits) - 1)), lambda x: F.bit_count(x) <= small)
+    asked = split(queries).withColumn("flip", F.explode(flips)).withColumn("start", F.col("start").bitwiseXOR(F.col("flip")))
+    probing = asked.join(cells, ["which", "start"]).select(
+        F.col("id").alias("query_id"), F.col("vector").alias("wanted"), "which", "start", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
+    )
 
     def probe(index: pa.Table, asked: pa.Table) -> pa.Table:
         out: list[tuple[int, int, float]] = []
         if index.num_rows and asked.num_rows:
-            which = asked["cell"][0].as_py() // n
+            which = asked["which"][0].as_py()
             ids, vectors, wanted = index["id"].to_numpy(), matrix(index["vector"]), matrix(asked["wanted"])
             bits, probes = codes.encode(vectors), codes.encode(wanted)
             # Codes with the same substring are one entry of the index.
@@ -100,7 +117,8 @@ def _search(rows: DataFrame, queries: DataFrame, codes: BinaryCodes, k: int, rad
         columns = list(zip(*out)) or [(), (), ()]
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64())})
 
-    found = indexed.groupBy("cell").cogroup(probing.groupBy("cell")).applyInArrow(probe, "query_id long, vec_id long, score double")
+    cell = ["which", "start", "piece"]
+    found = indexed.groupBy(*cell).cogroup(probing.groupBy(*cell)).applyInArrow(probe, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 

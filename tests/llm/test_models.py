@@ -53,6 +53,19 @@ def test_quality_of_labelled_documents(spark, sf001, docs, strange):
     assert line_quality.judge(docs, untaught).where("kept = base_failed").count() == 0
 
 
+def test_quality_of_unseen_and_mixed_documents(spark, sf001, docs):
+    """Made-up pages that join a good document with a bad one have both kinds of lines."""
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    held = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(2)) == 0
+    model = line_quality.train(docs, labels.where(~held))
+    judged = line_quality.judge(docs.join(labels.where(held), "doc_id"), model).where("not base_failed").collect()
+    assert np.mean([r["kept"] == bool(r["quality"]) for r in judged]) > 0.97
+    good, bad = ([r for r in judged if r["quality"] == x and r["n_words"] < 500] for x in (1, 0))
+    pages = [(f"{a['text']}\n{b['text']}", a["n_words"] / (a["n_words"] + b["n_words"])) for b in bad for a in good[:8]]
+    found = line_quality.judge(spark.createDataFrame(pages, "text string, share double"), model).collect()
+    assert bad and np.mean([abs(r["share"] - r["content_share"]) for r in found]) < 0.2
+
+
 def test_counts_of_a_small_text(spark):
     text = "a b c d\n\na b c d\n \n \n#x <y> a b"
     row = line_quality.judge(spark.createDataFrame([(text,)], "text string"), line_quality.fit([])).first()
@@ -97,6 +110,17 @@ def test_nearest_vectors(spark, sf001):
     assert hamming_index.nearest(table.limit(0), 10).count() == 0
 
 
+def test_many_cells_find_the_same_vectors(spark, monkeypatch):
+    """Made-up clusters: dealing codes to small cells changes no result."""
+    draw = np.random.default_rng(8)
+    centres = draw.normal(size=(12, 32))
+    rows = [(i, (centres[min(i % 20, 11)] + 0.2 * draw.normal(size=32)).tolist()) for i in range(1500)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = sorted(map(tuple, hamming_index.nearest(table, 30).collect()))
+    monkeypatch.setattr(hamming_index, "CELL_ROWS", 40)
+    assert sorted(map(tuple, hamming_index.nearest(table, 30).collect())) == whole and len(whole) == 500
+
+
 def test_shards_are_even_and_whole(spark, docs):
     copies = spark.range(3000, 3400).select(F.col("id").alias("doc_id"), F.lit("the same text " * 40).alias("text"))
     odd = spark.createDataFrame([(None, None), (None, None), (1, ""), (1, "é")], "doc_id long, text string")
@@ -122,6 +146,12 @@ def test_domains_under_a_suffix_of_two_labels(spark):
     assert found["new.bad.co.uk"] > found["new.good.co.uk"] + 0.1
 
 
+def test_text_of_a_page(spark):
+    html = "<head><title>t</title></head><nav><a href='x'>menu</a></nav><!-- no\n --><h1>One</h1><p>two <b>thr</b>ee<br>four<script>x</script></p>"
+    row = spark.createDataFrame([(html,), (None,)], "html string").select(url_reputation.page_text(F.col("html")).alias("text")).collect()
+    assert [x.split() for x in row[0]["text"].split("\n") if x.strip()] == [["One"], ["two", "three"], ["four"]] and row[1]["text"] is None
+
+
 def test_urls(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/de/", "block")]
     urls = {
