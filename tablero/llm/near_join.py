@@ -3,12 +3,13 @@
 MinHash signatures are cut into bands, in a number and width that find a pair
 at the threshold with the wanted recall.  Texts that agree in a band are
 candidates: each band's bucket links its members to its smallest one, and the
-linked components gather everything that may be similar.  Candidates are then
-verified on their full n-gram sets: all pairs of a component, or only the pairs
-that share a bucket where that moves fewer sets, as in a large component that
-hangs together by chance agreements.  Large groups are dealt into square tiles,
-so that no task gets one whole, and a tile returns counts and a spanning forest
-instead of pairs.  Texts with the same words are joined once, as one text.
+linked components gather everything that may be similar.  The pairs that share
+a bucket are then verified on their full n-gram sets, and no others, so that
+whether two texts are linked depends on these two alone.  The sets travel once
+per component, or once per bucket where that moves fewer of them, as in a large
+component that hangs together by chance agreements.  Large groups are dealt into
+square tiles, so that no task gets one whole, and a tile returns counts and a
+spanning forest instead of pairs.  Texts with the same words are joined once, as one text.
 """
 
 from __future__ import annotations
@@ -27,10 +28,10 @@ from tablero.session import ensure_checkpoint_dir
 
 WORDS = 5
 SIMILARITY = 0.8
-RECALL = 0.995
+RECALL = 0.9999
 MOST_HASHES = 128
 # Texts on one side of a tile.
-TILE = 64
+TILE = 256
 # N-gram sets that a task loads at once, on average.
 TASK_SETS = 1024
 
@@ -108,10 +109,13 @@ def _tile_rows(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
         ids, weights, side = tile["key"].to_numpy(), tile["copies"].to_numpy(), tile["side"].to_numpy()
         linked = _similar([np.frombuffer(x, np.uint64) for x in tile["grams"]], similarity)
         np.fill_diagonal(linked, False)
-        if band > 0:  # a pair counts in the first bucket that it shares
-            earlier = np.stack(tile["bands"].to_numpy())[:, :band]
-            for values in earlier.T:
-                linked &= values[:, None] != values[None, :]
+        if band != 0:
+            buckets = np.stack(tile["bands"].to_numpy()).T
+            together = np.zeros_like(linked)
+            for values in buckets if band < 0 else buckets[:band]:
+                together |= values[:, None] == values[None, :]
+            # In a component, a pair must share a bucket; in a bucket, it counts if no earlier one has it.
+            linked &= together if band < 0 else ~together
         left = np.arange(len(ids))
         for i in range(len(ids)):  # union of what is linked, over the whole tile
             near = np.flatnonzero(linked[i] & (side != side[i] if one != other else True))
@@ -125,7 +129,7 @@ def _tile_rows(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
 
 
 def _teams(candidates: DataFrame, buckets: DataFrame, shared: DataFrame) -> DataFrame:
-    """The groups in which each text is compared with all others, and in how many ``sides`` each group is dealt.
+    """The groups in which each text meets all others, and in how many ``sides`` each group is dealt.
 
     A component is one group, with ``band`` -1, unless its buckets move fewer
     sets.  A group of n texts moves each of them once per side.
@@ -178,7 +182,7 @@ def _linked(docs: DataFrame, words: int, similarity: float, recall: float, id_co
     named = base.where("doc is not null").join(spots, ["doc", "hash"])
     sets = add_columns(named.drop("doc", "hash"), "text", [("grams", T.BinaryType())], grams).drop("text")
     sets = sets.withColumn("of", F.explode("teams")).select("key", "copies", "grams", "bands", "of.*")
-    sets = sets.withColumn("bands", F.when(F.col("band") > 0, F.col("bands")))
+    sets = sets.withColumn("bands", F.when(F.col("band") != 0, F.col("bands")))
     sets = sets.withColumn("side", F.pmod(F.xxhash64("key"), F.col("sides")).cast("int"))
     paired = sets.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("sides") - 1))).drop("sides")
     tiles = paired.withColumns({"one": F.least("side", "with"), "other": F.greatest("side", "with")}).drop("with")
