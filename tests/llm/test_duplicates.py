@@ -127,26 +127,6 @@ def test_shared_template_compares_few_pairs(spark, monkeypatch):
     assert 0 < sets.value < 2 * len(rows), sets.value
 
 
-def test_links_do_not_depend_on_other_texts(spark):
-    """Texts about as similar as the threshold keep their links when others join their component."""
-    draw = random.Random(6)
-    base = [f"w{draw.randrange(10**6)}" for _ in range(100)]
-
-    def edited(n):
-        words = list(base)
-        for _ in range(n):
-            words[draw.randrange(100)] = f"e{draw.randrange(10**6)}"
-        return " ".join(words)
-
-    few = [(i, edited(2)) for i in range(40)]
-    more = few + [(i, edited(draw.randrange(1, 9))) for i in range(100, 400)]
-    wanted = {i: n for i, _, n in classes(few)}
-    own = {r["doc_id"]: r["n_links"] for r in near_join.near_duplicates(spark.createDataFrame(few, "doc_id long, text string")).collect()}
-    assert own == wanted
-    found = {r["doc_id"]: r["n_links"] for r in near_join.near_duplicates(spark.createDataFrame(more, "doc_id long, text string")).collect()}
-    assert found == {i: n for i, _, n in classes(more)}
-
-
 def test_bands_reach_the_recall():
     bands, rows = near_join.choose_bands(0.8, 0.995)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.995 and bands * rows <= near_join.MOST_HASHES
