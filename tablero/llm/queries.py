@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablero.llm import bpe, hamming_index, language_id, line_quality, near_join, packing, sharding, source_divergence, substring_dedup, token_files, toxicity, url_reputation
-from tablero.session import output_root
+from tablero.session import ensure_checkpoint_dir, output_root
 
 URL_RULES = [
     ("org", "/", "allow"),
@@ -93,7 +93,9 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     pages = read(spark, folder, "pages")
     shown = line_quality.judge(pages.select("page_id", url_reputation.page_text(F.col("html")).alias("text")), model)
     bad = F.when(F.col("n_words") > 0, (F.col("content_share") < line_quality.CONTENT_SHARE).cast("int"))
-    return url_reputation.filter_urls(pages, shown.select("page_id", bad.alias("bad")), URL_RULES)
+    ensure_checkpoint_dir(spark)
+    outcomes = shown.select("page_id", bad.alias("bad")).checkpoint()  # read once for each level of priors
+    return url_reputation.filter_urls(pages, outcomes, URL_RULES)
 
 
 def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
