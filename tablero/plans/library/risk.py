@@ -24,6 +24,10 @@ from tablero.functions.dates import as_date
 from tablero.sources.tables import read_table
 
 
+def loans_by_id(prestamo: DataFrame) -> DataFrame:
+    return prestamo.dropDuplicates(["prestamoid"])
+
+
 def loan_features(loans: DataFrame) -> DataFrame:
     weeks = F.floor(F.datediff("fecha_termino", "fecha_inicio") / 7).cast("int")
     return loans.select(
@@ -80,7 +84,7 @@ def score(loans: DataFrame, base: DataFrame, tables: dict[str, DataFrame]) -> Da
 def late_return_risk(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     """Score loans still open at ``as_of`` by their chance of coming back late; those past due score 1."""
     as_of = as_date(as_of)
-    loans = read_table(spark, source, "prestamo").dropDuplicates(["prestamoid"])
+    loans = loans_by_id(read_table(spark, source, "prestamo"))
     started = loans.filter(F.col("fecha_inicio") <= F.lit(as_of))
     # What happened after the run date isn't known yet.
     back = F.when(F.col("fecha_entrega") <= F.lit(as_of), F.col("fecha_entrega"))

@@ -12,15 +12,16 @@ _EARNINGS = ("sueldo_base", "comision", "colacion", "movilizacion")
 _DEDUCTIONS = ("prevision", "salud")
 
 
-def _monthly(records: DataFrame) -> DataFrame:
+def pay_by_month(records: DataFrame) -> DataFrame:
     """One row per worker and month: earnings and deductions side by side, missing amounts as 0.
 
     A worker and month has at most one record of each kind apart from exact
     repeats, so the largest amount is the record's own.  The branch is that of
-    the earnings record, or of the deductions where there are no earnings.
+    the earnings record, or of the deductions where there are no earnings.  Rows
+    are dealt by worker, so joins on the worker need no further shuffle.
     """
     branch = lambda kind: F.max(F.when(F.col("tipo_registro") == kind, F.col("id_sucursal")))
-    return records.groupBy("numrut_t", F.make_date("anno_proceso", "mes_proceso", F.lit(1)).alias("mes")).agg(
+    return records.repartition("numrut_t").groupBy("numrut_t", F.make_date("anno_proceso", "mes_proceso", F.lit(1)).alias("mes")).agg(
         F.when(F.max((F.col("tipo_registro") == "H")), branch("H")).otherwise(branch("D")).alias("id_sucursal"),
         *(F.coalesce(F.max(c), F.lit(0)).alias(c) for c in (*_EARNINGS, *_DEDUCTIONS)),
     )
@@ -31,7 +32,7 @@ def branch_payroll_summary_from(records: DataFrame) -> DataFrame:
     haberes = sum((F.col(c) for c in _EARNINGS), F.lit(0))
     descuentos = sum((F.col(c) for c in _DEDUCTIONS), F.lit(0))
     return (
-        _monthly(records)
+        pay_by_month(records)
         .groupBy("id_sucursal", "mes")
         .agg(F.count(F.lit(1)).alias("nro_empleados"), F.sum(haberes).alias("total_haberes"), F.sum(descuentos).alias("total_descuentos"))
         .withColumn("liquido", F.col("total_haberes") - F.col("total_descuentos"))
@@ -46,15 +47,19 @@ def branch_payroll_summary(spark: SparkSession, source: str) -> DataFrame:
 def seller_monthly_pay_from(records: DataFrame, tickets: DataFrame) -> DataFrame:
     """Pay of every worker who sold tickets, for each month with a record.
 
-    Ticket commissions of the month are added to the recorded earnings.
+    Ticket commissions of the month are added to the recorded earnings.  They are
+    joined as one map of months per seller, as pay is dealt by worker.
     """
     sold = (
         tickets.dropDuplicates(["nro_ticket"])
         .groupBy("numrut_t", month_start(parse_day_first("fecha_ticket")).alias("mes"))
         .agg(F.sum(F.coalesce("valor_comision", F.lit(0))).alias("comision_tickets"))
     )
+    months = F.map_from_entries(F.collect_list(F.when(F.col("mes").isNotNull(), F.struct("mes", "comision_tickets"))))
+    sold = sold.groupBy("numrut_t").agg(months.alias("_sold"))
     sellers = tickets.select("numrut_t").distinct()
-    paid = _monthly(records).join(sellers, "numrut_t", "left_semi").join(sold, ["numrut_t", "mes"], "left").fillna(0, ["comision_tickets"])
+    paid = pay_by_month(records).join(sellers, "numrut_t", "left_semi").join(sold, "numrut_t", "left")
+    paid = paid.withColumn("comision_tickets", F.coalesce(F.try_element_at("_sold", F.col("mes")), F.lit(0)))
     haberes = sum((F.col(c) for c in (*_EARNINGS, "comision_tickets")), F.lit(0))
     paid = paid.withColumn("total_haberes", haberes).withColumn("total_descuentos", F.col("prevision") + F.col("salud"))
     return paid.select(

@@ -1,13 +1,18 @@
 import datetime as dt
+import functools
 import random
 import shutil
+from collections import Counter
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from tablero.operators.writes import TableStore
 from tablero.plans import batch
+from tablero.plans.consulting import reports as consulting
 from tablero.plans.library import reports as library
 from tablero.plans.library import risk
+from tablero.plans.payroll import monthly
 from tablero.plans.payroll import reports as payroll
 from tablero.plans.retail import reports as retail
 from tablero.sources.tables import SCHEMAS, read_table
@@ -71,3 +76,37 @@ def test_batch_run_notices_new_data(spark, sf0001, tmp_path):
     shutil.move(f"{tmp_path}/new", f"{tmp_path}/trabajador.parquet")
     again = batch.report_batch_run(spark, str(tmp_path), reports=[payroll.worker_tenure_band]).first()
     assert again.estado == "ejecutado" and again.filas < next(r.filas for r in first if r.reporte == again.reporte)
+
+
+def test_batch_run_prepares_common_steps_once(spark, tmp_path):
+    """Reports of one run share their first step, and give what they give alone; made-up jobs, restated or without a start."""
+    day = dt.date(2025, 3, 10)
+    jobs = [(k % 7, k % 3, Decimal(1000 + k), day - dt.timedelta(k % 50), day + dt.timedelta(k % 40), dt.datetime(2025, 5, 1 + k % 9)) for k in range(200)]
+    jobs += [(1, 1, Decimal(5), None, day, dt.datetime(2025, 5, 1)), (1, 1, Decimal(7), day, day + dt.timedelta(90), dt.datetime(2025, 6, 1))]
+    pay = [(w, 1, m, 2025, kind, 900, 10, None, 5, 30, 20) for w in (1, 2) for m in (1, 2) for kind in "HD"]
+    tickets = [(1, "05/01/2025", 100, 1, 1, 9, None), (2, "sin fecha", 100, 1, 1, 8, None)]
+    people = [(k, k, "1", "A", "B", "C", 1, 1, 1, 1, 100, None, 1, 1, 1, None) for k in range(7)]
+    rows = {"asesoria": jobs, "haberes_descuentos": pay, "tickets_concierto": tickets, "profesional": people}
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame(rows.get(name, []), schema).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    plans = {}
+
+    def watched(report):
+        @functools.wraps(report)
+        def run(*args, **options):
+            result = report(*args, **options)
+            plans[report.__name__] = result._jdf.queryExecution().optimizedPlan().toString()
+            return result
+        return run
+
+    reports = {r.__name__: r for r in (
+        consulting.company_year_activity, consulting.fees_and_salary, consulting.fee_revisions_by_closing,
+        monthly.branch_payroll_summary, monthly.seller_monthly_pay,
+    )}
+    stored = batch.report_batch_run(spark, str(tmp_path), dt.date(2026, 6, 30), reports=[watched(r) for r in reports.values()]).collect()
+    assert len(plans) == len(reports) and all("InMemoryRelation" in plan for plan in plans.values())
+    for r in stored:
+        dated = {"as_of": dt.date(2026, 6, 30)} if "fee" in r.reporte else {}
+        alone = reports[r.reporte](spark, str(tmp_path), **dated)
+        assert "InMemoryRelation" not in alone._jdf.queryExecution().optimizedPlan().toString()
+        assert r.filas and Counter(alone.collect()) == Counter(spark.read.parquet(r.ruta).collect())
